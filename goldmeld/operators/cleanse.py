@@ -128,3 +128,13 @@ def check_unique_ids(batch: DataFrame, target: DataFrame | None) -> None:
     hit = repeated.limit(1).collect()
     if hit:
         raise RepeatedIdError(f"id {hit[0]['id']} would be loaded twice")
+
+
+def admitted_rows(staged: DataFrame, target: DataFrame) -> DataFrame:
+    """Staged rows a delta load into ``target`` admits, flagged ``is_reload`` when
+    the row is already in the target (admitted again through ``updated_date``)."""
+    rows = delta_rows(staged, high_water_marks(target))
+    present = target.select("id").distinct().withColumn("_present", F.lit(True))
+    return rows.join(present, "id", "left").select(
+        "id", "created_date", "updated_date", F.coalesce("_present", F.lit(False)).alias("is_reload")
+    )

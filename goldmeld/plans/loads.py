@@ -75,3 +75,13 @@ def loaded_rows(staged: DataFrame, entity: EntitySpec, pivot_year: int = PIVOT_Y
     quarantine breakers removed."""
     loadable, _ = split_quarantine(cleanse(staged, entity), entity)
     return conform(loadable, entity, pivot_year).withColumn("mdm_complete", F.lit(False))
+
+
+def marks_report(targets: dict[str, DataFrame]) -> DataFrame:
+    """High-water marks of several cleansed tables: ``table_name, max_created, max_updated``."""
+    from functools import reduce
+
+    from goldmeld.operators.cleanse import marks_frame
+
+    parts = [marks_frame(df).select(F.lit(name).alias("table_name"), "*") for name, df in targets.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -177,3 +177,42 @@ CUSTOMER_MATCH = MatchSpec(
     rules=CUSTOMER_RULES,
     attributes=CUSTOMER_SURVIVORSHIP,
 )
+
+# Product matching: a re-sent product key, or a copy under a new key with the
+# same name, category and supplier.  The latest record's commercial values win.
+PRODUCT_MATCH = MatchSpec(
+    entity=PRODUCT,
+    rules=(
+        EqualityRule(1, (("product_id",),)),
+        EqualityRule(2, (("product_name", "category", "supplier_id"),)),
+    ),
+    attributes=(
+        Survivorship("product_id", "non_null"),
+        Survivorship("product_name", "non_null"),
+        Survivorship("category", "non_null"),
+        Survivorship("price", "latest_non_null"),
+        Survivorship("currency", "latest_non_null"),
+        Survivorship("supplier_id", "latest_non_null"),
+        Survivorship("stock_level", "latest_non_null"),
+        Survivorship("discontinued", "latest_non_null"),
+    ),
+)
+
+# Supplier matching: a re-sent supplier key, or a copy under a new key with the
+# same name and address or the same name and contact.
+SUPPLIER_MATCH = MatchSpec(
+    entity=SUPPLIER,
+    rules=(
+        EqualityRule(1, (("supplier_id",),)),
+        EqualityRule(2, (("supplier_name", "address"), ("supplier_name", "contact_name"))),
+    ),
+    attributes=(
+        Survivorship("supplier_id", "non_null"),
+        Survivorship("supplier_name", "non_null"),
+        Survivorship("contact_name", "non_null"),
+        Survivorship("phone_number", "non_null"),
+        Survivorship("email_address", "valid", email_is_valid),
+        Survivorship("address", "non_null"),
+        Survivorship("country", "non_null"),
+    ),
+)

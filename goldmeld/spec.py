@@ -73,8 +73,10 @@ class Survivorship:
 
     ``strategy`` is ``trusted_source`` (only members whose source is ``trusted``),
     ``trusted_or_valid`` (trusted members, or any member whose value passes
-    ``validator``) or ``non_null`` (any member with a value).  Among eligible
-    members the lowest record id wins; with none, the seed's value stays.
+    ``validator``), ``valid`` (members whose value passes ``validator``) or
+    ``non_null`` (any member with a value): among eligible members the lowest
+    record id wins.  ``latest_non_null`` lets the highest record id with a value
+    win instead.  With no eligible member, the seed's value stays.
     """
 
     column: str
