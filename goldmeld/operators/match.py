@@ -92,15 +92,19 @@ def _renamed(df: DataFrame, cols, suffix: str, id_col: str | None = None, id_ali
 def _key_pairs(
     left_keys: DataFrame, right_keys: DataFrame, values: DataFrame, rule: SimilarityRule, method: str = "exact"
 ):
-    """Pairs of name keys (one column tuple per side) that are similar in every column."""
+    """Pairs of name keys (one column tuple per side) that are similar in every
+    column.  The similar-value links of all the rule's columns come from one join
+    over values tagged with their column."""
     cols = rule.columns
+    tagged = reduce(
+        DataFrame.unionByName,
+        [values.select(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols],
+    )
+    links = similar_value_links(tagged, "v", rule.numerator, rule.denominator, method)
     pairs = _renamed(left_keys, cols, "1")
     for c in cols:
-        links = similar_value_links(
-            values.select(F.col(c).alias("v")), "v", rule.numerator, rule.denominator, method
-        )
         pairs = pairs.join(
-            links.select(
+            links.where(F.col("c") == c).select(
                 F.col("x").alias(f"{c}__1"),
                 F.col("y").alias(f"{c}__2"),
                 F.col("shared").alias(f"{c}__shared"),
@@ -116,15 +120,25 @@ def _name_keys(df: DataFrame, cols) -> DataFrame:
     return df.where(present).select(*cols).distinct()
 
 
+def _has_word(c: str) -> Column:
+    return F.col(c).rlike(r"[\p{L}\p{N}]")
+
+
 def similarity_pairs(
-    records: DataFrame, rule: SimilarityRule, bucket_rows: int = DEFAULT_BUCKET_ROWS, method: str = "exact"
+    records: DataFrame,
+    rule: SimilarityRule,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    method: str = "exact",
+    include_same_key: bool = True,
 ) -> DataFrame:
     """Initial-mode pairs of one similarity rule: ``matched_id_1 < matched_id_2`` and,
     per column ``c``, ``c__shared`` and ``c__union`` trigram counts.
 
-    Records are reduced to distinct name keys first.  Records under the same key
-    pair with each other through the salted self-join; records under two
-    different similar keys are joined through the key pair.
+    Records are reduced to distinct name keys first.  Records under two different
+    similar keys are joined through the key pair; records under the same key
+    (similarity 1 in every column, when each value has a word) pair through the
+    salted self-join, unless ``include_same_key`` is off because the caller
+    enumerates equal keys itself.
     """
     cols = rule.columns
     keys = _name_keys(records, cols)
@@ -140,7 +154,8 @@ def similarity_pairs(
         .where(F.col("matched_id_1") < F.col("matched_id_2"))
         .select("matched_id_1", "matched_id_2", *sims)
     )
-
+    if not include_same_key:
+        return cross
     same_keys = key_pairs.where(same).select(*[f"{c}__1" for c in cols], *sims)
     grouped = members_1.join(same_keys.select(*[f"{c}__1" for c in cols]), [f"{c}__1" for c in cols], "left_semi")
     within = (
@@ -151,19 +166,40 @@ def similarity_pairs(
     return cross.unionByName(within)
 
 
+def _same_name_keys(records: DataFrame, rule: SimilarityRule) -> DataFrame:
+    """Rows ``(rule, conjunction, key, id)`` grouping records with equal values in
+    every column of a similarity rule (each value holding a word), so that their
+    pairs come from the same salted self-join as the equality rules."""
+    cols = rule.columns
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() & _has_word(c) for c in cols])
+    return records.where(present).select(
+        "id",
+        F.lit(rule.number).alias("rule"),
+        F.lit(f"r{rule.number}=").alias("conjunction"),
+        F.array(*[F.col(c).cast("string") for c in cols]).alias("key"),
+    )
+
+
 def initial_matches(records: DataFrame, spec: MatchSpec, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Every (pair, rule) the entity's rules find among ``records``:
     ``matched_id_1 < matched_id_2, rule_number``; a pair appears once per rule."""
-    parts = []
-    if _equality_rules(spec.rules):
-        parts.append(equality_pairs(records, spec.rules, bucket_rows))
+    keyed = [conjunction_keys(records, spec.rules)] if _equality_rules(spec.rules) else []
+    keyed += [_same_name_keys(records, rule) for rule in _similarity_rules(spec.rules)]
+    pairs = self_pairs(reduce(DataFrame.unionByName, keyed), ["rule", "conjunction", "key"], bucket_rows=bucket_rows)
+    parts = [
+        pairs.select(
+            F.col("id_1").alias("matched_id_1"),
+            F.col("id_2").alias("matched_id_2"),
+            F.col("rule").alias("rule_number"),
+        )
+    ]
     for rule in _similarity_rules(spec.rules):
         parts.append(
-            similarity_pairs(records, rule, bucket_rows).select(
+            similarity_pairs(records, rule, bucket_rows, include_same_key=False).select(
                 "matched_id_1", "matched_id_2", F.lit(rule.number).alias("rule_number")
             )
         )
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def delta_matches(pending: DataFrame, masters: DataFrame, spec: MatchSpec) -> DataFrame:

@@ -9,6 +9,9 @@ global frequency, rarest first, and every value keeps only the first
 always share a trigram of their prefixes, so an equi-join on prefix trigrams
 finds every qualifying pair and the exact verification removes the rest.  The
 join runs on distinct values, never on records.
+
+Values carry a group column ``c`` (for example the name column they come from),
+so several columns are joined in one pass; values only pair within their group.
 """
 
 from __future__ import annotations
@@ -20,74 +23,71 @@ from pyspark.sql.window import Window
 from goldmeld.functions.trigrams import trigram_set
 
 
+def _grouped(values: DataFrame, col: str) -> DataFrame:
+    group = F.col("c") if "c" in values.columns else F.lit("")
+    return values.select(group.cast("string").alias("c"), F.col(col).alias("v"))
+
+
 def token_sets(values: DataFrame, col: str = "v") -> DataFrame:
-    """Distinct non-NULL values with their trigram sets (``v``, ``t``, ``n``); values
-    without any trigram are dropped, as they are similar to nothing."""
+    """Distinct non-NULL values with their trigram sets (``c``, ``v``, ``t``, ``n``);
+    values without any trigram are dropped, as they are similar to nothing."""
     return (
-        values.select(F.col(col).alias("v"))
+        _grouped(values, col)
         .where(F.col("v").isNotNull())
         .distinct()
-        .select("v", trigram_set(F.col("v")).alias("t"))
-        .select("v", "t", F.size("t").alias("n"))
+        .select("c", "v", trigram_set(F.col("v")).alias("t"))
+        .select("c", "v", "t", F.size("t").alias("n"))
         .where(F.col("n") > 0)
     )
 
 
 def _prefix_tokens(sets: DataFrame, num: int, den: int) -> DataFrame:
-    tokens = sets.select("v", "n", F.explode("t").alias("tok"))
-    freq = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
+    tokens = sets.select("c", "v", "n", F.explode("t").alias("tok"))
+    freq = tokens.groupBy("c", "tok").agg(F.count(F.lit(1)).alias("f"))
     prefix_len = F.col("n") - F.floor((F.col("n") * num + (den - 1)) / den) + 1
-    rank = F.row_number().over(Window.partitionBy("v").orderBy("f", "tok"))
+    rank = F.row_number().over(Window.partitionBy("c", "v").orderBy("f", "tok"))
     return (
-        tokens.join(freq, "tok")
+        tokens.join(freq, ["c", "tok"])
         .withColumn("_r", rank)
         .where(F.col("_r") <= prefix_len)
-        .select("v", "n", "tok")
+        .select("c", "v", "n", "tok")
     )
 
 
-def similar_values(values: DataFrame, col: str = "v", num: int = 4, den: int = 5) -> DataFrame:
-    """Unordered pairs of different values ``v1 < v2`` whose similarity reaches
-    ``num / den``, with ``shared`` and ``union`` trigram counts."""
-    sets = token_sets(values, col)
+def _verified(candidates: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
+    s1 = sets.select("c", F.col("v").alias("v1"), F.col("t").alias("t1"), F.col("n").alias("n1"))
+    s2 = sets.select("c", F.col("v").alias("v2"), F.col("t").alias("t2"), F.col("n").alias("n2"))
+    shared = F.size(F.array_intersect("t1", "t2"))
+    return (
+        candidates.join(s1, ["c", "v1"])
+        .join(s2, ["c", "v2"])
+        .select("c", "v1", "v2", shared.alias("shared"), "n1", "n2")
+        .select("c", "v1", "v2", "shared", (F.col("n1") + F.col("n2") - F.col("shared")).alias("union"))
+        .where(F.col("shared") * den >= F.col("union") * num)
+    )
+
+
+def _similar_sets(sets: DataFrame, num: int, den: int) -> DataFrame:
     prefix = _prefix_tokens(sets, num, den)
-    a = prefix.select(F.col("v").alias("v1"), F.col("n").alias("n1"), "tok")
-    b = prefix.select(F.col("v").alias("v2"), F.col("n").alias("n2"), "tok")
+    a = prefix.select("c", F.col("v").alias("v1"), F.col("n").alias("n1"), "tok")
+    b = prefix.select("c", F.col("v").alias("v2"), F.col("n").alias("n2"), "tok")
     candidates = (
-        a.join(b, "tok")
+        a.join(b, ["c", "tok"])
         .where(F.col("v1") < F.col("v2"))
         .where(F.least("n1", "n2") * den >= F.greatest("n1", "n2") * num)
-        .select("v1", "v2")
+        .select("c", "v1", "v2")
         .distinct()
     )
     return _verified(candidates, sets, num, den)
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
-    s1 = sets.select(F.col("v").alias("v1"), F.col("t").alias("t1"), F.col("n").alias("n1"))
-    s2 = sets.select(F.col("v").alias("v2"), F.col("t").alias("t2"), F.col("n").alias("n2"))
-    shared = F.size(F.array_intersect("t1", "t2"))
-    return (
-        candidates.join(s1, "v1")
-        .join(s2, "v2")
-        .select("v1", "v2", shared.alias("shared"), "n1", "n2")
-        .select("v1", "v2", "shared", (F.col("n1") + F.col("n2") - F.col("shared")).alias("union"))
-        .where(F.col("shared") * den >= F.col("union") * num)
-    )
+def similar_values(values: DataFrame, col: str = "v", num: int = 4, den: int = 5) -> DataFrame:
+    """Unordered pairs of different values ``v1 < v2`` (within group ``c``) whose
+    similarity reaches ``num / den``, with ``shared`` and ``union`` trigram counts."""
+    return _similar_sets(token_sets(values, col), num, den)
 
 
-def minhash_similar_values(
-    values: DataFrame, col: str = "v", num: int = 4, den: int = 5, bands: int = 20, rows: int = 4
-) -> DataFrame:
-    """Like ``similar_values`` but with MinHash locality-sensitive hashing for the
-    candidates (Broder 1997; Indyk and Motwani 1998): ``bands * rows`` min-hashes
-    per value, and two values are candidates when all ``rows`` hashes of some band
-    agree.  A pair with Jaccard ``j`` is found with probability
-    ``1 - (1 - j^rows)^bands`` (over 0.9999 at 0.8 with the defaults) and every
-    candidate is verified exactly, so no returned pair is below the threshold.
-    Identical trigram sets always share every band.
-    """
-    sets = token_sets(values, col)
+def _minhash_sets(sets: DataFrame, num: int, den: int, bands: int, rows: int) -> DataFrame:
     k = bands * rows
     signature = F.transform(
         F.sequence(F.lit(0), F.lit(k - 1)),
@@ -97,36 +97,51 @@ def minhash_similar_values(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("bucket")),
     )
-    keyed = sets.select("v", "n", signature.alias("sig")).select("v", "n", F.inline(band_keys))
-    a = keyed.select(F.col("v").alias("v1"), F.col("n").alias("n1"), "band", "bucket")
-    b = keyed.select(F.col("v").alias("v2"), F.col("n").alias("n2"), "band", "bucket")
+    keyed = sets.select("c", "v", "n", signature.alias("sig")).select("c", "v", "n", F.inline(band_keys))
+    a = keyed.select("c", F.col("v").alias("v1"), F.col("n").alias("n1"), "band", "bucket")
+    b = keyed.select("c", F.col("v").alias("v2"), F.col("n").alias("n2"), "band", "bucket")
     candidates = (
-        a.join(b, ["band", "bucket"])
+        a.join(b, ["c", "band", "bucket"])
         .where(F.col("v1") < F.col("v2"))
         .where(F.least("n1", "n2") * den >= F.greatest("n1", "n2") * num)
-        .select("v1", "v2")
+        .select("c", "v1", "v2")
         .distinct()
     )
     return _verified(candidates, sets, num, den)
 
 
+def minhash_similar_values(
+    values: DataFrame, col: str = "v", num: int = 4, den: int = 5, bands: int = 20, rows: int = 4
+) -> DataFrame:
+    """Like ``similar_values`` but with MinHash locality-sensitive hashing for the
+    candidates (Broder 1997; Indyk and Motwani 1998): ``bands * rows`` min-hashes
+    per value, and two values are candidates when all ``rows`` hashes of some band
+    agree.  A pair with Jaccard ``j`` is found with probability
+    ``1 - (1 - j^rows)^bands`` (over 0.9999 at 0.8 with the defaults) and every
+    candidate is verified exactly, so no returned pair is below the threshold.
+    Identical trigram sets always share every band.
+    """
+    return _minhash_sets(token_sets(values, col), num, den, bands, rows)
+
+
 def similar_value_links(
     values: DataFrame, col: str = "v", num: int = 4, den: int = 5, method: str = "exact"
 ) -> DataFrame:
-    """Ordered links ``x -> y`` between values that are similar, in both directions,
-    plus ``x -> x`` for every value with trigrams (similarity 1).  Columns: ``x``,
-    ``y``, ``shared``, ``union``.  ``method`` is ``exact`` (prefix filtering) or
-    ``minhash`` (approximate recall, exact precision)."""
+    """Ordered links ``x -> y`` between similar values of one group ``c``, in both
+    directions, plus ``x -> x`` for every value with trigrams (similarity 1).
+    Columns: ``c``, ``x``, ``y``, ``shared``, ``union``.  ``method`` is ``exact``
+    (prefix filtering) or ``minhash`` (approximate recall, exact precision)."""
+    sets = token_sets(values, col)
     if method == "exact":
-        pairs = similar_values(values, col, num, den)
+        pairs = _similar_sets(sets, num, den)
     elif method == "minhash":
-        pairs = minhash_similar_values(values, col, num, den)
+        pairs = _minhash_sets(sets, num, den, 20, 4)
     else:
         raise ValueError(f"unknown similarity method {method!r}")
-    forward = pairs.select(F.col("v1").alias("x"), F.col("v2").alias("y"), "shared", "union")
-    backward = pairs.select(F.col("v2").alias("x"), F.col("v1").alias("y"), "shared", "union")
-    itself = token_sets(values, col).select(
-        F.col("v").alias("x"), F.col("v").alias("y"), F.col("n").alias("shared"), F.col("n").alias("union")
+    forward = pairs.select("c", F.col("v1").alias("x"), F.col("v2").alias("y"), "shared", "union")
+    backward = pairs.select("c", F.col("v2").alias("x"), F.col("v1").alias("y"), "shared", "union")
+    itself = sets.select(
+        "c", F.col("v").alias("x"), F.col("v").alias("y"), F.col("n").alias("shared"), F.col("n").alias("union")
     )
     return forward.unionByName(backward).unionByName(itself)
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from goldmeld.operators.ids import number_rows
 from goldmeld.operators.match import delta_matches, initial_matches, match_key_sizes
 from goldmeld.operators.relink import key_to_master, orphan_facts, relink_facts, upsert
 from goldmeld.operators.review import apply_rejections, decision_outcomes
@@ -105,8 +104,10 @@ class MdmCycle:
             found = found.join(ledger.select("matched_id_1", "matched_id_2", "rule_number"),
                                ["matched_id_1", "matched_id_2", "rule_number"], "left_anti")
             start = (ledger.agg(F.max("id")).first()[0] or 0) + 1
-        new_rows = number_rows(found, ["matched_id_1", "matched_id_2", "rule_number"], "id", start).select(
-            "id",
+        # Ledger ids only need to be unique: each write task numbers its own rows
+        # above ``start`` (partition index in the high bits), with no extra pass.
+        new_rows = found.select(
+            (F.lit(start) + F.monotonically_increasing_id()).alias("id"),
             "matched_id_1",
             "matched_id_2",
             "rule_number",

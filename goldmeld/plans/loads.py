@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,12 +37,18 @@ def load_entity(
     """
     target = store.read(entity.name)
     batch = delta_rows(staged, high_water_marks(target))
-    check_unique_ids(batch, target)
-    loadable, quarantined = split_quarantine(cleanse(batch, entity), entity)
-    loaded = conform(loadable, entity, pivot_year).withColumn("mdm_complete", F.lit(False))
-    store.append(f"{entity.name}_quarantine", quarantined)
-    store.append(entity.name, loaded)
-    return store.spark.read.parquet(store.segments(entity.name)[-1])
+    # Cleansed once and kept (spilling to disk if needed) for the id check and
+    # both outputs; a lost block is recomputed from the staged files.
+    flagged = cleanse(batch, entity).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        check_unique_ids(flagged, target)
+        loadable, quarantined = split_quarantine(flagged, entity)
+        loaded = conform(loadable, entity, pivot_year).withColumn("mdm_complete", F.lit(False))
+        store.append(f"{entity.name}_quarantine", quarantined)
+        store.append(entity.name, loaded)
+    finally:
+        flagged.unpersist()
+    return store.last_segment(entity.name)
 
 
 def _load_query(spark: SparkSession, folder: str, entity: EntitySpec) -> DataFrame:

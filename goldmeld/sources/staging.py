@@ -30,11 +30,23 @@ def staging_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Cleansing is CPU-bound (several regular expressions per value), so a table
+    landed as one large row group would otherwise be cleansed by a single task.
+    Scans of many files already have enough partitions and are left alone, so
+    no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_staging(spark: SparkSession, folder: str, entity: EntitySpec) -> DataFrame:
     """Read an entity's staging table from a landing folder with its explicit schema."""
-    return spark.read.schema(staging_schema(entity)).parquet(
-        staging_path(folder, entity.staging_table)
-    )
+    return spread(spark.read.schema(staging_schema(entity)).parquet(staging_path(folder, entity.staging_table)))
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

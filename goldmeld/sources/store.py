@@ -38,15 +38,17 @@ def scratch_root(spark: SparkSession) -> str:
 class TableStore:
     """Named, versioned Parquet tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, empty: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self._segments: dict[str, list[str]] = {}
+        self._schemas: dict = {}
+        self._empty = empty
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "TableStore":
         """A new, empty store in the shared scratch folder."""
-        return cls(spark, f"{scratch_root(spark)}/goldmeld-{label}-{uuid.uuid4().hex[:12]}")
+        return cls(spark, f"{scratch_root(spark)}/goldmeld-{label}-{uuid.uuid4().hex[:12]}", empty=True)
 
     @property
     def _log(self) -> str:
@@ -55,18 +57,22 @@ class TableStore:
     def _commit(self, name: str, df: DataFrame, op: str) -> str:
         path = f"{self.root}/{name}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame(
-            [(name, path, op, time.time_ns())],
-            "table string, path string, op string, committed_ns long",
+        record = self.spark.range(1).select(
+            F.lit(name).alias("table"),
+            F.lit(path).alias("path"),
+            F.lit(op).alias("op"),
+            F.lit(time.time_ns()).cast("long").alias("committed_ns"),
         )
-        record.coalesce(1).write.mode("append").parquet(self._log)
+        record.write.mode("append").parquet(self._log)
+        self._schemas[name] = df.schema
+        self._empty = False
         return path
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace ``name`` with ``df`` atomically and return the new version."""
         path = self._commit(name, df, "replace")
         self._segments[name] = [path]
-        return self.spark.read.parquet(path)
+        return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add the rows of ``df`` to ``name`` as a new segment; return the whole table."""
@@ -75,10 +81,16 @@ class TableStore:
         self._segments[name] = segments + [path]
         return self.read(name)
 
+    def last_segment(self, name: str) -> DataFrame:
+        """The rows added by the latest write or append of ``name``."""
+        return self._reader(name).parquet(self.segments(name)[-1])
+
     def segments(self, name: str) -> list[str]:
         """Folders that currently make up ``name`` (empty if it was never written)."""
         if name in self._segments:
             return list(self._segments[name])
+        if self._empty:
+            return []
         try:
             log = self.spark.read.parquet(self._log).where(F.col("table") == name)
         except Exception:
@@ -101,7 +113,11 @@ class TableStore:
         segments = self.segments(name)
         if not segments:
             return None
-        return self.spark.read.parquet(*segments)
+        return self._reader(name).parquet(*segments)
+
+    def _reader(self, name: str):
+        schema = self._schemas.get(name)
+        return self.spark.read.schema(schema) if schema is not None else self.spark.read
 
     def exists(self, name: str) -> bool:
         return bool(self.segments(name))
