@@ -100,7 +100,9 @@ def _key_pairs(
         DataFrame.unionByName,
         [values.select(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in cols],
     )
-    links = similar_value_links(tagged, "v", rule.numerator, rule.denominator, method)
+    # Materialised once: each column below filters the links, and the filters
+    # would otherwise be pushed into separate runs of the whole similarity join.
+    links = similar_value_links(tagged, "v", rule.numerator, rule.denominator, method).checkpoint(eager=True)
     pairs = _renamed(left_keys, cols, "1")
     for c in cols:
         pairs = pairs.join(
