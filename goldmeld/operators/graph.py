@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from goldmeld.sources.store import materialize
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -25,13 +26,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         .unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         .where(F.col("a") != F.col("b"))
         .distinct()
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     labels = (
         links.groupBy("a")
         .agg(F.least(F.min("b"), F.first("a")).alias("label"))
         .withColumnRenamed("a", "id")
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     for _ in range(max_rounds):
         neighbour_min = (
@@ -46,7 +47,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         jumped = (
             hooked.join(parents, hooked["label"] == parents["_p"], "left")
             .select("id", F.least("label", F.coalesce("_pl", "label")).alias("label"))
-            .checkpoint(eager=True)
+            .transform(materialize)
         )
         old = labels.select("id", F.col("label").alias("_old"))
         changed = jumped.join(old, "id").where(F.col("label") != F.col("_old")).limit(1).count()

@@ -24,6 +24,7 @@ from goldmeld.functions.text import KEY_SEPARATOR
 from goldmeld.operators.pairs import DEFAULT_BUCKET_ROWS, group_sizes, self_pairs
 from goldmeld.operators.similarity import similar_value_links
 from goldmeld.spec import EqualityRule, MatchSpec, SimilarityRule
+from goldmeld.sources.store import materialize
 
 
 def _equality_rules(rules) -> list[EqualityRule]:
@@ -102,7 +103,7 @@ def _key_pairs(
     )
     # Materialised once: each column below filters the links, and the filters
     # would otherwise be pushed into separate runs of the whole similarity join.
-    links = similar_value_links(tagged, "v", rule.numerator, rule.denominator, method).checkpoint(eager=True)
+    links = similar_value_links(tagged, "v", rule.numerator, rule.denominator, method).transform(materialize)
     pairs = _renamed(left_keys, cols, "1")
     for c in cols:
         pairs = pairs.join(

@@ -29,6 +29,7 @@ from goldmeld.presets import CUSTOMER, CUSTOMER_MATCH, CUSTOMER_RULES, PRODUCT,
 from goldmeld.sources.staging import read_staging, read_table
 from goldmeld.spec import EqualityRule, SimilarityRule
 from goldmeld.operators.cleanse import cleanse
+from goldmeld.sources.store import materialize
 
 SPEC = CUSTOMER_MATCH
 
@@ -36,7 +37,7 @@ SPEC = CUSTOMER_MATCH
 def customer_records(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed, typed customer records that a load into an empty target appends,
     materialised once because every later step reads them several times."""
-    return loaded_rows(read_staging(spark, folder, CUSTOMER), CUSTOMER).checkpoint(eager=True)
+    return loaded_rows(read_staging(spark, folder, CUSTOMER), CUSTOMER).transform(materialize)
 
 
 def proposed_ledger(records: DataFrame) -> DataFrame:
@@ -48,10 +49,10 @@ def reviewed_ledger(
     spark: SparkSession, folder: str, records: DataFrame, decisions: DataFrame | None = None
 ) -> DataFrame:
     """Proposed matches with reviewers' rejections applied, materialised once."""
-    ledger = proposed_ledger(records).checkpoint(eager=True)
+    ledger = proposed_ledger(records).transform(materialize)
     if decisions is None:
         decisions = read_table(spark, folder, "match_decisions")
-    return apply_rejections(ledger, decisions).checkpoint(eager=True)
+    return apply_rejections(ledger, decisions).transform(materialize)
 
 
 def golden_masters(
@@ -70,7 +71,7 @@ def relinked_from(
     spark: SparkSession, staged_customers: DataFrame, staged_sales: DataFrame, decisions: DataFrame
 ) -> DataFrame:
     """Sales re-pointed at the golden records built from the given staged rows."""
-    records = loaded_rows(staged_customers, CUSTOMER).checkpoint(eager=True)
+    records = loaded_rows(staged_customers, CUSTOMER).transform(materialize)
     masters = golden_masters(spark, "", records, decisions)
     return relink_facts(loaded_rows(staged_sales, SALES), key_to_master(records, crosswalk(masters)))
 

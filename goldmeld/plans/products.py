@@ -14,12 +14,13 @@ from goldmeld.plans.loads import loaded_rows
 from goldmeld.presets import PRODUCT, PRODUCT_MATCH, SALES, SUPPLIER, SUPPLIER_MATCH
 from goldmeld.sources.staging import read_staging
 from goldmeld.spec import MatchSpec
+from goldmeld.sources.store import materialize
 
 
 def dedup_masters(records: DataFrame, spec: MatchSpec, as_of=AS_OF) -> DataFrame:
     """Match ``records`` with the spec's rules and merge every match into golden
     records; unmatched records become masters of their own."""
-    ledger = initial_matches(records, spec).withColumn("status", F.lit(PENDING)).checkpoint(eager=True)
+    ledger = initial_matches(records, spec).withColumn("status", F.lit(PENDING)).transform(materialize)
     masters = merge_matches(ledger, records, None, spec, as_of)
     return masters.select(
         "master_id", "reference_id", "merged_ids", "merged_with_rules", *spec.attribute_names,

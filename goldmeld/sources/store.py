@@ -35,6 +35,13 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` eagerly into the shared scratch folder, cutting its lineage
+    so that later steps neither recompute nor renumber it."""
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class TableStore:
     """Named, versioned Parquet tables under ``root``."""
 

@@ -29,6 +29,7 @@ from goldmeld.presets import CUSTOMER, SALES
 from goldmeld.sources.staging import read_table, staging_schema
 from goldmeld.sources.store import TableStore, scratch_root
 from goldmeld.spec import EntitySpec
+from goldmeld.sources.store import materialize
 
 
 def staged_stream(spark: SparkSession, source: str, entity: EntitySpec, files_per_batch: int = 1) -> DataFrame:
@@ -90,7 +91,7 @@ def relink_stream(
 def _fixed_keys(spark: SparkSession, folder: str) -> DataFrame:
     records = customer_records(spark, folder)
     keys = key_to_master(records, crosswalk(golden_masters(spark, folder, records)))
-    return keys.checkpoint(eager=True)
+    return keys.transform(materialize)
 
 
 def streaming_sales_relink(spark: SparkSession, folder: str) -> DataFrame:
