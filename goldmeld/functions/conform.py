@@ -47,3 +47,8 @@ def parse_bool(col: Column) -> Column:
     """``true`` or ``false`` in any case; anything else (``yes``, empty) is NULL."""
     lowered = F.lower(col)
     return F.when(lowered == "true", F.lit(True)).when(lowered == "false", F.lit(False))
+
+
+def timestamp_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal that does not depend on the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

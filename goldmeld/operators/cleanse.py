@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from goldmeld.functions.text import cleanse_text
 from goldmeld.spec import EntitySpec
+from goldmeld.functions.conform import timestamp_literal
 
 # High-water mark of an empty target.
 EMPTY_MARK = dt.datetime(1900, 1, 1)
@@ -88,15 +89,15 @@ def high_water_marks(target: DataFrame | None) -> tuple[dt.datetime, dt.datetime
     if target is None:
         return EMPTY_MARK, EMPTY_MARK
     row = target.agg(
-        F.coalesce(F.max("created_date"), F.lit(EMPTY_MARK).cast("timestamp_ntz")).alias("c"),
-        F.coalesce(F.max("updated_date"), F.lit(EMPTY_MARK).cast("timestamp_ntz")).alias("u"),
+        F.coalesce(F.max("created_date"), timestamp_literal(EMPTY_MARK)).alias("c"),
+        F.coalesce(F.max("updated_date"), timestamp_literal(EMPTY_MARK)).alias("u"),
     ).first()
     return row["c"], row["u"]
 
 
 def marks_frame(target: DataFrame) -> DataFrame:
     """High-water marks as a one-row DataFrame (``max_created``, ``max_updated``)."""
-    floor = F.lit(EMPTY_MARK).cast("timestamp_ntz")
+    floor = timestamp_literal(EMPTY_MARK)
     return target.agg(
         F.coalesce(F.max("created_date"), floor).alias("max_created"),
         F.coalesce(F.max("updated_date"), floor).alias("max_updated"),
@@ -111,8 +112,8 @@ def delta_rows(staged: DataFrame, marks: tuple[dt.datetime, dt.datetime]) -> Dat
     """
     created, updated = marks
     return staged.where(
-        (F.col("created_date") > F.lit(created).cast("timestamp_ntz"))
-        | (F.col("updated_date") > F.lit(updated).cast("timestamp_ntz"))
+        (F.col("created_date") > timestamp_literal(created))
+        | (F.col("updated_date") > timestamp_literal(updated))
     )
 
 

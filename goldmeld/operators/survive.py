@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from goldmeld.operators.ids import number_rows
 from goldmeld.spec import MatchSpec, Survivorship
+from goldmeld.functions.conform import timestamp_literal
 
 PENDING = "pending"
 REJECTED = "rejected"
@@ -169,7 +170,7 @@ def merge_matches(
     if anchors is not None:
         links = links.join(anchors.select("anchor").distinct(), "anchor", "left_semi")
     choices = member_choices(links, records, spec)
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = timestamp_literal(as_of)
     cols = master_columns(spec) + [f"{a}__source" for a in spec.attribute_names] + ["_changed"]
 
     if masters is None:

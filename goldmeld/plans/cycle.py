@@ -31,6 +31,7 @@ from goldmeld.presets import CUSTOMER_MATCH, SALES
 from goldmeld.sources.staging import read_staging, read_table
 from goldmeld.sources.store import TableStore
 from goldmeld.spec import MatchSpec
+from goldmeld.functions.conform import timestamp_literal
 
 LEDGER_COLUMNS = ("id", "matched_id_1", "matched_id_2", "rule_number", "status", "created_date")
 
@@ -112,7 +113,7 @@ class MdmCycle:
             "matched_id_2",
             "rule_number",
             F.lit(PENDING).alias("status"),
-            F.lit(self.as_of).cast("timestamp_ntz").alias("created_date"),
+            timestamp_literal(self.as_of).alias("created_date"),
         )
         return self.store.append(self.t_ledger, new_rows)
 
