@@ -27,10 +27,13 @@ def number_rows(
 
     The order key must be unique for the numbering to be reproducible.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge adjacent range
+    # partitions of a small input; merging keeps the global order.
+    by_range = (
+        df.repartitionByRange(num_partitions, *order_cols) if num_partitions else df.repartitionByRange(*order_cols)
+    )
     ranged = (
-        df.repartitionByRange(n, *order_cols)
+        by_range
         .sortWithinPartitions(*order_cols)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
