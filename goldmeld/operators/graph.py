@@ -1,62 +1,68 @@
-"""Connected components of the match graph by minimum-label propagation.
-
-Each round every vertex takes the smallest label among itself and its
-neighbours, then jumps to its label's label (pointer jumping, which halves
-chains instead of walking them one edge per round).  Labels are always vertex
-ids of the same component and only decrease, so when a round changes no label
-every component carries its smallest id.  Labels are checkpointed between
-rounds to keep the plan from growing.
+"""Connected components by hooking and contraction.
+
+In each pass every vertex hooks onto its smallest neighbour, the resulting trees
+are flattened by pointer jumping, and each tree becomes one vertex of the next
+pass.  Every vertex that still has an edge disappears into another or absorbs
+one, so the number of vertices at least halves from pass to pass: a chain of n
+records needs about log2(n) steps, however its ids are ordered, and there is no
+limit on the number of passes.  Parents are never larger than their children, so
+a component ends up labelled with its smallest id.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
 from goldmeld.sources.store import materialize
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``id, group_id, group_size`` for every vertex; ``group_id`` is the smallest id
-    of its component, and a vertex without edges is a group of its own.
-
-    ``edges`` has columns ``a`` and ``b``; direction and repeats do not matter.
-    """
-    links = (
-        edges.select("a", "b")
-        .unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-        .transform(materialize)
-    )
-    labels = (
-        links.groupBy("a")
-        .agg(F.least(F.min("b"), F.first("a")).alias("label"))
-        .withColumnRenamed("a", "id")
-        .transform(materialize)
-    )
-    for _ in range(max_rounds):
-        neighbour_min = (
-            links.join(labels.select(F.col("id").alias("b"), F.col("label").alias("_lb")), "b")
-            .groupBy("a")
-            .agg(F.min("_lb").alias("_m"))
-        )
-        hooked = labels.join(neighbour_min, labels["id"] == neighbour_min["a"], "left").select(
-            "id", F.least("label", F.coalesce("_m", "label")).alias("label")
+def flatten(parents: DataFrame) -> DataFrame:
+    """Point every ``id`` at the root of its tree; ``parents`` has ``id, root`` and
+    one row per vertex, roots included."""
+    while True:
+        above = parents.select(F.col("id").alias("root"), F.col("root").alias("_next"))
+        jumped = materialize(
+            parents.join(above, "root").select(
+                "id", F.col("_next").alias("root"), (F.col("_next") != F.col("root")).alias("_moved")
+            )
         )
-        parents = hooked.select(F.col("id").alias("_p"), F.col("label").alias("_pl"))
-        jumped = (
-            hooked.join(parents, hooked["label"] == parents["_p"], "left")
-            .select("id", F.least("label", F.coalesce("_pl", "label")).alias("label"))
-            .transform(materialize)
+        parents = jumped.drop("_moved")
+        if jumped.where("_moved").isEmpty():
+            return parents
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``id, label`` for every vertex with an edge to another vertex; ``label`` is the
+    smallest id of its component.  ``edges`` has columns ``a`` and ``b``; direction
+    and repeats do not matter, and rows with a NULL end are ignored."""
+    ends = edges.select("a", "b").where("a != b")
+    links = materialize(ends.unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = None
+    while not links.isEmpty():
+        hooks = links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("root"))
+        roots = flatten(hooks.select("id", F.least("id", "root").alias("root")))
+        if labels is None:
+            labels = roots.withColumnRenamed("root", "label")
+        else:
+            moved = roots.select(F.col("id").alias("label"), "root")
+            labels = materialize(
+                labels.join(moved, "label", "left").select("id", F.coalesce("root", "label").alias("label"))
+            )
+        links = materialize(
+            links.join(roots.select(F.col("id").alias("a"), F.col("root").alias("_a")), "a")
+            .join(roots.select(F.col("id").alias("b"), F.col("root").alias("_b")), "b")
+            .where("_a != _b")
+            .select(F.col("_a").alias("a"), F.col("_b").alias("b"))
+            .distinct()
         )
-        old = labels.select("id", F.col("label").alias("_old"))
-        changed = jumped.join(old, "id").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    grouped = vertices.select("id").distinct().join(labels, "id", "left").select(
+    return labels if labels is not None else links.select(F.col("a").alias("id"), F.col("b").alias("label"))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, group_id, group_size`` for every vertex; ``group_id`` is the smallest id
+    of its component, and a vertex without edges is a group of its own."""
+    grouped = vertices.select("id").distinct().join(component_labels(edges), "id", "left").select(
         "id", F.coalesce("label", "id").alias("group_id")
     )
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))

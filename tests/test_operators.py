@@ -177,3 +177,11 @@ def test_upsert_and_store_replay(spark, tmp_path):
     assert first == again == {1: "a", 2: "B", 3: "c"}
     reopened = TableStore(spark, str(tmp_path / "store"))
     assert {r.id: r.v for r in reopened.read("t").collect()} == first
+
+
+def test_components_of_a_long_chain_with_descending_ids(spark):
+    order = [1, *range(251, 1, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    vertices = spark.createDataFrame([(i,) for i in [*order, 900]], "id long")
+    groups = {r["id"]: r["group_id"] for r in connected_components(vertices, edges).collect()}
+    assert groups == {**{i: 1 for i in order}, 900: 900}
