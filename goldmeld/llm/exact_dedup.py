@@ -91,9 +91,13 @@ def exact_duplicates(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest"
     )
     candidates = tested.where("maybe").select("doc_id", "n_chars", "digest")
-    best = candidates.groupBy("digest").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), -F.col("n_chars"), F.col("doc_id").alias("id")))["id"].alias("keep_id"),
-        F.count(F.lit(1)).alias("group_size"),
+    # Written out, so that the join below may split a digest that many rows share.
+    best = staged(
+        candidates.groupBy("digest").agg(
+            F.min(F.struct(F.col("doc_id").isNull(), -F.col("n_chars"), F.col("doc_id").alias("id")))["id"].alias("keep_id"),
+            F.count(F.lit(1)).alias("group_size"),
+        ),
+        "groups",
     )
     grouped = candidates.join(best, "digest").select("doc_id", "keep_id", "group_size", "digest")
     return single.unionByName(grouped).select(

@@ -16,6 +16,7 @@ from goldmeld.llm.html_text import main_texts
 from goldmeld.llm.line_dedup import delete_repeated_lines
 from goldmeld.llm.near_dedup import near_duplicates
 from goldmeld.llm.packing import pack_documents
+from goldmeld.llm.pieces import decode_pieces, encode_pieces
 from goldmeld.llm.quality import quality_verdicts
 from goldmeld.llm.substring_dedup import delete_repeated_passages
 from goldmeld.llm.token_counts import token_counts
@@ -69,6 +70,18 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     return delete_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document and the text decoded from them, as digests."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(read_table(spark, folder, "documents"), model), model)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
+        F.crc32("ids").alias("ids_crc32"),
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+    )
+
+
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are equal up to blanks, and which of them stays."""
     return exact_duplicates(read_table(spark, folder, "documents"))
