@@ -62,8 +62,8 @@ def described(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -
     def run(batches):
         for batch in batches:
             counts, sets, signatures, sketches = [], [], [], []
-            for text in batch.column(1).to_pylist():
-                found = shingles(text, shingle_words)
+            for text in batch.column(1):
+                found = shingles(text.as_py(), shingle_words)
                 least = signature(found)
                 counts.append(len(found))
                 sets.append(xxhash.xxh3_128_digest(found.tobytes()))
@@ -156,7 +156,7 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, shingle_words: int, id_col: st
 
     def run(batches):
         for batch in batches:
-            sets = [shingles(text, shingle_words).tobytes() for text in batch.column(1).to_pylist()]
+            sets = [shingles(text.as_py(), shingle_words).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
     return rows.join(ids, "id").dropDuplicates(["id"]).mapInArrow(run, "id bigint, shingles binary")

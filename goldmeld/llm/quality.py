@@ -61,7 +61,7 @@ def measured(docs: DataFrame, text_col: str = "text", keep_text: bool = True) ->
 
     def run(batches):
         for batch in batches:
-            values = [measure(text) for text in batch.column("_text").to_pylist()]
+            values = [measure(text.as_py()) for text in batch.column("_text")]
             columns = zip(*values) if values else [[]] * len(MEASURES)
             kept = batch.drop_columns(["_text"])
             yield pa.RecordBatch.from_arrays(

@@ -78,7 +78,7 @@ def later_copies(docs: DataFrame, id_col: str, text_col: str, chunk_words: int)
 
     def run(batches):
         for batch in batches:
-            digests = [list(set(cut(text, chunk_words)[1])) for text in batch.column(1).to_pylist()]
+            digests = [np.unique(np.array(cut(t.as_py(), chunk_words)[1], np.int64)) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(digests, pa.list_(pa.int64()))], ["doc_id", "digests"]
             )

@@ -77,12 +77,16 @@ def rewrite_texts(
 
     def run(batches):
         for batch in batches:
-            texts, counts = batch.column(place).to_pylist(), [0] * batch.num_rows
-            for i, array in enumerate(batch.column(batch.num_columns - 1)):
-                if array.is_valid and texts[i] is not None:
-                    texts[i], counts[i] = rewrite(texts[i], array.as_py())
-            columns = batch.columns[:-1]
-            columns[place] = pa.array(texts, columns[place].type)
+            columns, counts = batch.columns, [0] * batch.num_rows
+            found = columns.pop()
+            if found.null_count < len(found):
+                texts = []
+                for i, (text, array) in enumerate(zip(columns[place], found)):
+                    text = text.as_py()
+                    if array.is_valid and text is not None:
+                        text, counts[i] = rewrite(text, array.as_py())
+                    texts.append(text)
+                columns[place] = pa.array(texts, columns[place].type)
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(counts, pa.int64())], [*batch.schema.names[:-1], count_col]
             )

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from goldmeld.llm.tokens import load_tokenizer
 
 FREQUENT_WORDS = 1 << 16
-# Words that a worker counts or remembers at once; about 150 MB.
-CACHED_WORDS = 1_000_000
+# Words that a worker counts or remembers at once; about 60 MB.
+CACHED_WORDS = 500_000
 # str.split cuts at these too, while tokenizers take them for characters.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Words a worker remembers; about 200 MB.
-CACHED_WORDS = 1_000_000
+# Words a worker remembers; about 70 MB.
+CACHED_WORDS = 400_000
 _BLANKS_IN_A_ROW = re.compile(r"\s \s")
 
 
@@ -54,6 +54,7 @@ class TextEncoder:
             and not split.get("add_prefix_space")
         )
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -63,11 +64,13 @@ class TextEncoder:
         if not self.by_word or any(s in text for s in self.special) or _BLANKS_IN_A_ROW.search(text):
             return self._whole(text)
         first, *words = text.split(" ")
-        new = list(set(words).difference(self.known))
+        new = set(words).difference(self.known)
         if new:
-            if len(self.known) + len(new) > self.cached_words:
-                self.known.clear()
-                new = list(set(words))
+            if len(self.known) + len(new) > self.cached_words // 2:
+                # What isn't used again before the next change is forgotten.
+                self.known, self.older, new = {}, self.known, set(words)
+            self.known.update((word, self.older[word]) for word in new.intersection(self.older))
+            new = list(new.difference(self.older))
             found = self.tokenizer.encode_batch_fast([f" {word}" for word in new], add_special_tokens=False)
             self.known.update((word, array("I", e.ids).tobytes()) for word, e in zip(new, found))
         return self._whole(first) + b"".join(map(self.known.__getitem__, words))
@@ -86,7 +89,7 @@ def token_ids(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
     def run(batches):
         encoder = text_encoder(tokenizer)
         for batch in batches:
-            ids = [encoder.encode(text) for text in batch.column(1).to_pylist()]
+            ids = [encoder.encode(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
