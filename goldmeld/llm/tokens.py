@@ -69,8 +69,9 @@ class TextEncoder:
             if len(self.known) + len(new) > self.cached_words // 2:
                 # What isn't used again before the next change is forgotten.
                 self.known, self.older, new = {}, self.known, set(words)
-            self.known.update((word, self.older[word]) for word in new.intersection(self.older))
-            new = list(new.difference(self.older))
+            unseen = new.difference(self.older)
+            self.known.update((word, self.older[word]) for word in new - unseen)
+            new = list(unseen)
             found = self.tokenizer.encode_batch_fast([f" {word}" for word in new], add_special_tokens=False)
             self.known.update((word, array("I", e.ids).tobytes()) for word, e in zip(new, found))
         return self._whole(first) + b"".join(map(self.known.__getitem__, words))
