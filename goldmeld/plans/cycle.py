@@ -29,7 +29,7 @@ from goldmeld.plans.config import AS_OF, PIVOT_YEAR
 from goldmeld.plans.loads import load_entity
 from goldmeld.presets import CUSTOMER_MATCH, SALES
 from goldmeld.sources.staging import read_staging, read_table
-from goldmeld.sources.store import TableStore
+from goldmeld.sources.store import TableStore, materialize
 from goldmeld.spec import MatchSpec
 from goldmeld.functions.conform import timestamp_literal
 
@@ -65,12 +65,17 @@ class MdmCycle:
         self.t_orphans = f"{facts.name}_orphans"
 
     # -- load ---------------------------------------------------------------
-    def load(self, staged_records: DataFrame | None = None, staged_facts: DataFrame | None = None) -> None:
-        """Append new staged records and facts to the cleansed tables."""
+    def load(
+        self,
+        staged_records: DataFrame | None = None,
+        staged_facts: DataFrame | None = None,
+        late_rows: bool = False,
+    ) -> None:
+        """Append new staged records and facts to the cleansed tables; see ``load_entity``."""
         if staged_records is not None:
-            load_entity(self.store, staged_records, self.spec.entity, self.pivot_year)
+            load_entity(self.store, staged_records, self.spec.entity, self.pivot_year, late_rows)
         if staged_facts is not None:
-            load_entity(self.store, staged_facts, self.facts, self.pivot_year)
+            load_entity(self.store, staged_facts, self.facts, self.pivot_year, late_rows)
 
     # -- match --------------------------------------------------------------
     def is_initial(self) -> bool:
@@ -102,8 +107,13 @@ class MdmCycle:
                 found = found.unionByName(initial_matches(lonely, self.spec))
         start = 1
         if ledger is not None:
-            found = found.join(ledger.select("matched_id_1", "matched_id_2", "rule_number"),
-                               ["matched_id_1", "matched_id_2", "rule_number"], "left_anti")
+            # A pair stays decided whichever way round it is found again: after a
+            # merge, a record can meet the master of one that it was rejected for.
+            known = ledger.select("matched_id_1", "matched_id_2", "rule_number")
+            turned = ledger.select(F.col("matched_id_2").alias("matched_id_1"), F.col("matched_id_1").alias("matched_id_2"), "rule_number")
+            found = found.join(
+                known.unionByName(turned), ["matched_id_1", "matched_id_2", "rule_number"], "left_anti"
+            )
             start = (ledger.agg(F.max("id")).first()[0] or 0) + 1
         # Ledger ids only need to be unique: each write task numbers its own rows
         # above ``start`` (partition index in the high bits), with no extra pass.
@@ -153,7 +163,7 @@ class MdmCycle:
         facts = self.store.read(self.t_facts)
         records = self.store.read(self.t_records)
         masters = self.store.read(self.t_masters)
-        keys = key_to_master(records, crosswalk(masters))
+        keys = materialize(key_to_master(records, crosswalk(masters)))
         relinked = relink_facts(facts, keys)
         target = self.store.write(self.t_relinked, upsert(self.store.read(self.t_relinked), relinked))
         self.store.write(self.t_orphans, orphan_facts(facts, keys))
@@ -220,7 +230,9 @@ def monthly_cycles(
     decisions = read_table(spark, folder, "match_decisions")
     months = [
         r["m"]
-        for r in customers.select(F.trunc(F.to_date("created_date"), "month").alias("m"))
+        for r in customers.select("created_date")
+        .unionByName(sales.select("created_date"))
+        .select(F.trunc(F.to_date("created_date"), "month").alias("m"))
         .distinct()
         .orderBy("m")
         .collect()

@@ -26,8 +26,14 @@ def load_entity(
     staged: DataFrame,
     entity: EntitySpec,
     pivot_year: int = PIVOT_YEAR,
+    late_rows: bool = False,
 ) -> DataFrame:
-    """Load the staged rows above the target's high-water marks into ``entity.name``.
+    """Load new staged rows into ``entity.name``.
+
+    New are the rows above the target's high-water marks, which suits a folder that
+    is read again as a whole.  With ``late_rows``, as for a stream that delivers each
+    file once, all rows are new whose id was neither loaded nor quarantined before,
+    however old they are; a replayed file adds nothing.
 
     Rows are cleansed and typed in one projection.  Rows with a NULL business key
     or a value over its limit go to ``<entity>_quarantine`` with the constraints
@@ -36,7 +42,13 @@ def load_entity(
     written.  Returns the rows appended by this load.
     """
     target = store.read(entity.name)
-    batch = delta_rows(staged, high_water_marks(target))
+    quarantine = f"{entity.name}_quarantine"
+    if late_rows:
+        batch = staged
+        for seen in (target, store.read(quarantine)):
+            batch = batch if seen is None else batch.join(seen.select("id"), "id", "left_anti")
+    else:
+        batch = delta_rows(staged, high_water_marks(target))
     # Cleansed once and kept (spilling to disk if needed) for the id check and
     # both outputs; a lost block is recomputed from the staged files.
     flagged = cleanse(batch, entity).persist(StorageLevel.MEMORY_AND_DISK)
@@ -44,7 +56,7 @@ def load_entity(
         check_unique_ids(flagged, target)
         loadable, quarantined = split_quarantine(flagged, entity)
         loaded = conform(loadable, entity, pivot_year).withColumn("mdm_complete", F.lit(False))
-        store.append(f"{entity.name}_quarantine", quarantined)
+        store.append(quarantine, quarantined)
         store.append(entity.name, loaded)
     finally:
         flagged.unpersist()

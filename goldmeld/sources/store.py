@@ -13,21 +13,27 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+_LOG = "table string, path string, op string, committed_ns bigint"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only where that is unset (as in
-    a bare local session) a folder under the SQL warehouse is chosen and
-    registered as the checkpoint folder, so that ``DataFrame.checkpoint`` works.
+    It is the cluster's ``spark.checkpoint.dir``.  Where that is unset, a local
+    session gets a folder under the SQL warehouse, registered as the checkpoint
+    folder so that ``DataFrame.checkpoint`` works.  On a cluster, whose executors may
+    not share the warehouse's disk, a missing setting is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
     if not sc.getCheckpointDir():
@@ -99,9 +105,11 @@ class TableStore:
         if self._empty:
             return []
         try:
-            log = self.spark.read.parquet(self._log).where(F.col("table") == name)
-        except Exception:
-            return []
+            log = self.spark.read.schema(_LOG).parquet(self._log).where(F.col("table") == name)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
         last_replace = F.max(F.when(F.col("op") == "replace", F.col("committed_ns"))).over(
             Window.partitionBy("table")
         )

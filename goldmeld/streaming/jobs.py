@@ -174,8 +174,9 @@ def cycle_stream(
 
     Both file streams are unioned into one stream (each row tagged with its
     entity), so a micro-batch carries whatever customers and sales arrived
-    together.  State lives in ``store``: loads admit only rows above the
-    high-water marks, matching appends only new (pair, rule) rows, and relinking
+    together.  State lives in ``store``: the stream's offsets
+    decide which files are new and loads skip ids they know, so late files count and
+    replayed ones don't; matching appends only new (pair, rule) rows, and relinking
     upserts, so a replayed batch changes nothing.
     """
     customers = staged_stream(spark, customer_source, CUSTOMER, files_per_batch).withColumn(
@@ -192,7 +193,7 @@ def cycle_stream(
         try:
             staged_customers = batch.where(F.col("_entity") == "customer").select(*customer_cols)
             staged_sales = batch.where(F.col("_entity") == "sales").select(*sales_cols)
-            cycle.load(staged_customers, staged_sales)
+            cycle.load(staged_customers, staged_sales, late_rows=True)
             if cycle.store.exists(cycle.t_records):
                 cycle.match()
                 cycle.reject(decisions)

@@ -1,10 +1,13 @@
 """The writing cycle: reruns change nothing, single merges, late matches."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from goldmeld.plans.cycle import MdmCycle
 from goldmeld.presets import CUSTOMER, SALES
-from goldmeld.sources.staging import read_staging, read_table
+from goldmeld.sources.staging import read_staging, read_table, staging_schema
 from goldmeld.sources.store import TableStore
 
 
@@ -63,3 +66,53 @@ def test_late_record_joins_an_existing_singleton(spark, data_dir, tmp_path):
     holder = after.where(F.array_contains("merged_ids", F.lit(10_000_000))).collect()
     assert len(holder) == 1
     assert holder[0].master_id == masters_before[holder[0].reference_id]
+
+
+def _customers(spark, rows):
+    """Staged customers made up for a test: id, names, e-mail, birth date, import day."""
+    fields = {f.name: f for f in staging_schema(CUSTOMER).fields}
+    data = [
+        {**dict.fromkeys(fields), "id": i, "customer_id": f"k{i}", "first_name": first, "last_name": last,
+         "email_address": email, "date_of_birth": born, "source_system": "CRM",
+         "created_date": dt.datetime(2024, 1, day), "updated_date": dt.datetime(2024, 1, day)}
+        for i, first, last, email, born, day in rows
+    ]
+    return spark.createDataFrame([tuple(r[c] for c in fields) for r in data], staging_schema(CUSTOMER))
+
+
+def test_rejected_pair_stays_apart_after_a_partial_merge(spark, tmp_path):
+    people = [(1, "Ann", "Lee", "a@x.org", None, 2), (2, "Ann", "Lee", "a@x.org", "1/2/80", 2),
+              (3, "Ann", "Poe", None, "1/2/80", 2)]
+    store = TableStore(spark, str(tmp_path / "tables"))
+    cycle = MdmCycle(spark, store)
+    cycle.load(_customers(spark, people))
+    cycle.match()
+    veto = spark.createDataFrame([(1, 2, None)], "reference_id long, matched_id long, rule_number int")
+    cycle.reject(veto)
+    cycle.merge(anchors=spark.createDataFrame([(2,)], "anchor long"), with_singletons=False)
+    cycle.match()
+    cycle.reject(veto)
+    masters = [set(r["merged_ids"]) for r in cycle.merge().collect()]
+    assert {2, 3} in masters
+    assert not any({1, 2} <= ids for ids in masters)
+
+
+def test_late_and_replayed_rows_of_a_stream(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"))
+    cycle = MdmCycle(spark, store)
+    newer = _customers(spark, [(9, "Bo", "Ray", "b@x.org", None, 20)])
+    older = _customers(spark, [(i, "Cy", f"Fox{i}", None, None, 3) for i in (1, 2, 3)])
+    for batch in (newer, older, older):
+        cycle.load(batch, late_rows=True)
+    assert sorted(r["id"] for r in store.read(cycle.t_records).collect()) == [1, 2, 3, 9]
+
+
+def test_damaged_commit_log_is_an_error_and_a_missing_one_is_empty(spark, tmp_path):
+    assert TableStore(spark, str(tmp_path / "none")).read("t") is None
+    TableStore(spark, str(tmp_path / "s")).write("t", spark.range(3))
+    for part in (tmp_path / "s" / "_commits").glob("*.parquet"):
+        part.write_bytes(b"damaged")
+    for checksum in (tmp_path / "s" / "_commits").glob(".*.crc"):
+        checksum.write_bytes(b"")
+    with pytest.raises(Exception):
+        TableStore(spark, str(tmp_path / "s")).read("t")

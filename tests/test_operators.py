@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from goldmeld.functions import trigram_set
+from goldmeld.operators.estimates import heavy_hitters
 from goldmeld.operators.graph import connected_components
 from goldmeld.operators.ids import number_rows
 from goldmeld.operators.match import equality_pairs, similarity_pairs
@@ -185,3 +186,9 @@ def test_components_of_a_long_chain_with_descending_ids(spark):
     vertices = spark.createDataFrame([(i,) for i in [*order, 900]], "id long")
     groups = {r["id"]: r["group_id"] for r in connected_components(vertices, edges).collect()}
     assert groups == {**{i: 1 for i in order}, 900: 900}
+
+
+def test_heavy_hitters_without_a_dominant_value(spark):
+    rows = spark.range(5000).select(F.concat(F.lit("v"), F.floor(F.sqrt("id"))).alias("v"))
+    top = heavy_hitters(rows, "v", 3).collect()
+    assert {(r["value"], r["approx_count"]) for r in top} == {("v69", 139), ("v68", 137), ("v67", 135)}
