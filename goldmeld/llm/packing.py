@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldmeld.llm.texts import staged
-from goldmeld.llm.tokens import token_ids
+from goldmeld.llm.tokens import text_encoder, whole_text
 
 SEQUENCE_TOKENS = 1024
 # Pieces that one task packs together.
@@ -136,12 +136,12 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches):
-        number = 0
+        encoder, number = text_encoder(tokenizer), 0
         for batch in batches:
             rows = []
             first = batch.column(2)[0].as_py() << 40 if batch.num_rows else 0
-            for doc_id, ids in zip(batch.column(0), batch.column(1)):
-                doc_id, ids = doc_id.as_py(), ids.as_py() + end
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                doc_id, ids = doc_id.as_py(), encoder.encode(text.as_py()) + end
                 total = len(ids) // 4
                 bounds = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 for piece, (start, stop) in enumerate(zip(bounds, bounds[1:])):
@@ -153,9 +153,9 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col:
                 [pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "piece", "start", "length", "ids", "piece_id"]
             )
 
-    encoded = token_ids(docs, tokenizer, id_col, text_col)
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.withColumn("task", F.spark_partition_id()).mapInArrow(
+    texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col), F.spark_partition_id().alias("task"))
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(
         cut, f"doc_id {kind}, piece int, start bigint, length bigint, ids binary, piece_id bigint"
     )
 

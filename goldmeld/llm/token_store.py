@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from goldmeld.llm.tokens import token_ids
+from goldmeld.llm.tokens import text_encoder, token_ids, whole_text
 
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 20_000
@@ -66,6 +66,7 @@ def write_token_store(
 
     def run(batches):
         compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
+        encoder = text_encoder(tokenizer)
         written, number, block, size = 0, 0, [], 0
 
         def close():
@@ -77,8 +78,8 @@ def write_token_store(
 
         for batch in batches:
             task = batch.column(2)[0].as_py() if batch.num_rows else 0
-            for doc_id, ids in zip(batch.column(0), batch.column(1)):
-                ids = ids.as_py() + end
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                ids = encoder.encode(text.as_py()) + end
                 frame = compressor.compress(ids)
                 block.append((doc_id.as_py(), frame, written))
                 written += len(ids) // 4
@@ -92,10 +93,9 @@ def write_token_store(
     names = [field.split()[0] for field in _BLOCK.replace("array<bigint>", "array").split(", ")]
     longs = pa.list_(pa.int64())
     types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), longs, longs, longs, pa.int64(), pa.binary()]
-    ordered = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    encoded = token_ids(ordered, tokenizer).withColumn("task", F.spark_partition_id())
-    encoded.mapInArrow(run, _BLOCK).write.option("compression", "none").option("parquet.block.size", 32 << 20).parquet(
+    ordered = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col)).repartitionByRange("doc_id")
+    ordered = ordered.sortWithinPartitions("doc_id").withColumn("task", F.spark_partition_id())
+    ordered.mapInArrow(run, _BLOCK).write.option("compression", "none").option("parquet.block.size", 32 << 20).parquet(
         f"{path}/blocks"
     )
 

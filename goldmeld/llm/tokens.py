@@ -17,12 +17,12 @@ from array import array
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Words a worker remembers; about 70 MB.
-CACHED_WORDS = 400_000
+# Words a worker remembers; about 130 MB.
+CACHED_WORDS = 800_000
 _BLANKS_IN_A_ROW = re.compile(r"\s \s")
 
 
@@ -83,6 +83,11 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def whole_text(text_col: str) -> Column:
+    """The column ``text``, NULL as empty."""
+    return F.coalesce(F.col(text_col), F.lit("")).alias("text")
+
+
 def token_ids(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, ids`` for every row: the token ids of the whole text, four bytes each,
     little-endian.  NULL and empty texts have none."""
@@ -93,5 +98,5 @@ def token_ids(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
             ids = [encoder.encode(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col))
     return rows.mapInArrow(run, rows.select("doc_id", F.col("text").cast("binary").alias("ids")).schema)
