@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldmeld.llm.exact_dedup import key_filter, with_hits
-from goldmeld.llm.texts import staged, utf8, window_hashes, word_hashes
+from goldmeld.llm.texts import small, staged, utf8, window_hashes, word_hashes
 from goldmeld.operators.graph import component_labels
 
 TREES = 16
@@ -60,7 +60,7 @@ def described(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -
     ``sketch`` has one byte of each hash."""
 
     def run(batches):
-        for batch in batches:
+        for batch in small(batches):
             counts, sets, signatures, sketches = [], [], [], []
             for text in batch.column(1):
                 found = shingles(text.as_py(), shingle_words)
@@ -155,7 +155,7 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, shingle_words: int, id_col: st
     rows = with_hits(rows, "id", key_filter(ids, "id")).where("maybe").select("id", "text")
 
     def run(batches):
-        for batch in batches:
+        for batch in small(batches):
             sets = [shingles(text.as_py(), shingle_words).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 

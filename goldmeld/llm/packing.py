@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goldmeld.llm.texts import staged
+from goldmeld.llm.texts import small, staged
 from goldmeld.llm.tokens import text_encoder, whole_text
 
 SEQUENCE_TOKENS = 1024
@@ -137,7 +137,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col:
 
     def cut(batches):
         encoder, number = text_encoder(tokenizer), 0
-        for batch in batches:
+        for batch in small(batches):
             rows = []
             first = batch.column(2)[0].as_py() << 40 if batch.num_rows else 0
             for doc_id, text in zip(batch.column(0), batch.column(1)):

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from goldmeld.llm.texts import staged, utf8, window_hashes, word_hashes
+from goldmeld.llm.texts import small, staged, utf8, window_hashes, word_hashes
 
 SYMBOLS = b"#*$%&|<>"
 BLANKS = b" \t\n\x0b\x0c\r"
@@ -60,7 +60,7 @@ def measured(docs: DataFrame, text_col: str = "text", keep_text: bool = True) ->
     """
 
     def run(batches):
-        for batch in batches:
+        for batch in small(batches):
             values = [measure(text.as_py()) for text in batch.column("_text")]
             columns = zip(*values) if values else [[]] * len(MEASURES)
             kept = batch.drop_columns(["_text"])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldmeld.llm.exact_dedup import key_filter, with_hits
-from goldmeld.llm.texts import rewrite_texts, staged, utf8
+from goldmeld.llm.texts import rewrite_texts, small, staged, utf8
 
 CHUNK_WORDS = 5
 MIN_WORDS = 16
@@ -77,7 +77,7 @@ def later_copies(docs: DataFrame, id_col: str, text_col: str, chunk_words: int)
     """``doc_id, repeated``: the digests of a document's chunks that a smaller id has too."""
 
     def run(batches):
-        for batch in batches:
+        for batch in small(batches):
             digests = [np.unique(np.array(cut(t.as_py(), chunk_words)[1], np.int64)) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(digests, pa.list_(pa.int64()))], ["doc_id", "digests"]

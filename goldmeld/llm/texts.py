@@ -8,7 +8,7 @@ Word windows are compared by 64-bit hashes.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +56,14 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that a worker holds few texts and
+    results as Python objects at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def rewrite_texts(
     docs: DataFrame,
     found: DataFrame,
@@ -76,7 +84,7 @@ def rewrite_texts(
     joined = docs.join(found, docs[id_col] == F.col("_found_id"), "left").drop("_found_id")
 
     def run(batches):
-        for batch in batches:
+        for batch in small(batches):
             columns, counts = batch.columns, [0] * batch.num_rows
             found = columns.pop()
             if found.null_count < len(found):

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# Words a worker remembers; about 130 MB.
-CACHED_WORDS = 800_000
+# Words a worker remembers; about 80 MB.
+CACHED_WORDS = 500_000
 _BLANKS_IN_A_ROW = re.compile(r"\s \s")
 
 
