@@ -187,7 +187,9 @@ def main_texts(
     )
     host = F.lower(F.nullif(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
     read = staged(page_blocks(rows).withColumn("host", host), "blocks")
-    templates = template_subtrees(read, template_share, template_pages)
+    # Written out, so that its size is known: a small table is broadcast and leaves the
+    # pages where they are, and in a shuffled join a host with many pages can be split.
+    templates = staged(template_subtrees(read, template_share, template_pages), "templates")
     own = F.filter(
         F.arrays_zip("blocks", "around"), lambda b: F.col("template").isNull() | ~F.arrays_overlap(b["around"], "template")
     )
