@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldmeld.functions.text import KEY_SEPARATOR
-from goldmeld.operators.pairs import DEFAULT_BUCKET_ROWS, group_sizes, self_pairs
+from goldmeld.operators.pairs import DEFAULT_BUCKET_ROWS, group_sizes, linked_pairs, self_pairs
 from goldmeld.operators.similarity import similar_value_links
 from goldmeld.spec import EqualityRule, MatchSpec, SimilarityRule
 from goldmeld.sources.store import materialize
@@ -138,7 +138,7 @@ def similarity_pairs(
     per column ``c``, ``c__shared`` and ``c__union`` trigram counts.
 
     Records are reduced to distinct name keys first.  Records under two different
-    similar keys are joined through the key pair; records under the same key
+    similar keys are joined through the key pair, large groups in buckets; records under the same key
     (similarity 1 in every column, when each value has a word) pair through the
     salted self-join, unless ``include_same_key`` is off because the caller
     enumerates equal keys itself.
@@ -152,8 +152,10 @@ def similarity_pairs(
     members_1 = _renamed(records, cols, "1", "id", "matched_id_1")
     members_2 = _renamed(records, cols, "2", "id", "matched_id_2")
     cross = (
-        members_1.join(key_pairs.where(~same), [f"{c}__1" for c in cols])
-        .join(members_2, [f"{c}__2" for c in cols])
+        linked_pairs(
+            members_1, members_2, key_pairs.where(~same), [f"{c}__1" for c in cols], [f"{c}__2" for c in cols],
+            "matched_id_1", "matched_id_2", bucket_rows,
+        )
         .where(F.col("matched_id_1") < F.col("matched_id_2"))
         .select("matched_id_1", "matched_id_2", *sims)
     )
@@ -205,7 +207,9 @@ def initial_matches(records: DataFrame, spec: MatchSpec, bucket_rows: int = DEFA
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def delta_matches(pending: DataFrame, masters: DataFrame, spec: MatchSpec) -> DataFrame:
+def delta_matches(
+    pending: DataFrame, masters: DataFrame, spec: MatchSpec, bucket_rows: int = DEFAULT_BUCKET_ROWS
+) -> DataFrame:
     """Every (master, record, rule) where a pending record meets a rule against a
     master's golden values: ``reference_id, matched_id, rule_number``.  Pending
     records are not compared with each other."""
@@ -215,8 +219,10 @@ def delta_matches(pending: DataFrame, masters: DataFrame, spec: MatchSpec) -> Da
         master_keys = conjunction_keys(masters, spec.rules, "reference_id").withColumnRenamed(
             "id", "reference_id"
         )
+        group = ["rule", "conjunction", "key"]
+        shared = new_keys.select(*group).distinct().join(master_keys.select(*group), group, "left_semi")
         parts.append(
-            new_keys.join(master_keys, ["rule", "conjunction", "key"])
+            linked_pairs(new_keys, master_keys, shared, group, group, "id", "reference_id", bucket_rows)
             .select(
                 "reference_id",
                 F.col("id").alias("matched_id"),
@@ -229,14 +235,16 @@ def delta_matches(pending: DataFrame, masters: DataFrame, spec: MatchSpec) -> Da
         values = pending.select(*cols).unionByName(masters.select(*cols))
         key_pairs = _key_pairs(_name_keys(pending, cols), _name_keys(masters, cols), values, rule)
         parts.append(
-            _renamed(pending, cols, "1", "id", "matched_id")
-            .join(key_pairs.select(*[f"{c}__{s}" for c in cols for s in ("1", "2")]), [f"{c}__1" for c in cols])
-            .join(_renamed(masters, cols, "2", "reference_id", "reference_id"), [f"{c}__2" for c in cols])
-            .select("reference_id", "matched_id", F.lit(rule.number).alias("rule_number"))
+            linked_pairs(
+                _renamed(pending, cols, "1", "id", "matched_id"),
+                _renamed(masters, cols, "2", "reference_id", "reference_id"),
+                key_pairs.select(*[f"{c}__{s}" for c in cols for s in ("1", "2")]),
+                [f"{c}__1" for c in cols], [f"{c}__2" for c in cols], "matched_id", "reference_id", bucket_rows,
+            ).select("reference_id", "matched_id", F.lit(rule.number).alias("rule_number"))
         )
     return reduce(DataFrame.unionByName, parts)
 
 
 def single_rule_pairs(records: DataFrame, rule: EqualityRule) -> DataFrame:
     """Pairs ``matched_id_1 < matched_id_2`` meeting one equality rule, each pair once."""
-    return equality_pairs(records, (rule,)).select("matched_id_1", "matched_id_2").distinct()
+    return equality_pairs(records, (rule,)).select("matched_id_1", "matched_id_2")

@@ -9,6 +9,9 @@ bucket ``b`` in ``[0, s)`` from a hash of its id and is copied to the ``s`` cell
 in exactly one cell, ``(b1, b2)``.  The group's work is spread over
 ``s (s + 1) / 2`` tasks at the price of copying its rows ``s`` times.  Groups of
 one record never reach the join.
+
+Where two groups are linked by different keys, or hold rows of two tables, both are
+cut into buckets and every pair of buckets is a cell of its own.
 """
 
 from __future__ import annotations
@@ -18,8 +21,6 @@ from pyspark.sql import functions as F
 
 # Records of one key group that one side of one join task handles.
 DEFAULT_BUCKET_ROWS = 2000
-# Upper bound on the salt of a single group (its rows are copied this many times).
-DEFAULT_MAX_SALT = 256
 
 
 def group_sizes(rows: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -32,7 +33,6 @@ def self_pairs(
     group_cols: list[str],
     id_col: str = "id",
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
-    max_salt: int = DEFAULT_MAX_SALT,
 ) -> DataFrame:
     """All pairs ``id_1 < id_2`` of rows that share every ``group_cols`` value.
 
@@ -41,9 +41,7 @@ def self_pairs(
     """
     keyed = rows.select(*group_cols, F.col(id_col).alias("_id")).distinct()
     sizes = group_sizes(keyed, group_cols).where(F.col("n_records") >= 2)
-    salt = F.least(
-        F.lit(max_salt), F.greatest(F.lit(1), F.ceil(F.col("n_records") / F.lit(bucket_rows)))
-    ).cast("int")
+    salt = F.ceil(F.col("n_records") / F.lit(bucket_rows)).cast("int")
     bucket = F.pmod(F.xxhash64("_id"), salt.cast("long")).cast("int")
     sized = keyed.join(sizes, group_cols).select(*group_cols, "_id", salt.alias("_s"), bucket.alias("_b"))
     cells = sized.select(
@@ -69,3 +67,37 @@ def self_pairs(
         (F.col("id_1") < F.col("id_2"))
         & ((F.col("_b1") != F.col("_b2")) | (F.col("_lo") == F.col("_hi")))
     ).select(*group_cols, "id_1", "id_2")
+
+
+def linked_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    links: DataFrame,
+    left_key: list[str],
+    right_key: list[str],
+    left_id: str,
+    right_id: str,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
+    """Every pair of a left and a right row whose keys are linked.
+
+    ``links`` has one row per pair of keys, and its other columns are kept.  Groups of
+    more than ``bucket_rows`` rows are dealt into buckets by a hash of their ids; only
+    their sizes are joined to the rows, which costs little where no group is large.
+    """
+    cells = links
+    dealt = []
+    for rows, key, id_col, side in ((left, left_key, left_id, "_left"), (right, right_key, right_id, "_right")):
+        large = (
+            group_sizes(rows, key)
+            .where(F.col("n_records") > bucket_rows)
+            .select(*key, F.ceil(F.col("n_records") / F.lit(bucket_rows)).alias("_buckets"))
+        )
+        buckets = F.coalesce(F.col("_buckets"), F.lit(1).cast("long"))
+        dealt.append(rows.join(large, key, "left").withColumn(side, F.pmod(F.xxhash64(id_col), buckets)).drop("_buckets"))
+        cells = (
+            cells.join(large, key, "left")
+            .withColumn(side, F.explode(F.sequence(F.lit(0).cast("long"), buckets - 1)))
+            .drop("_buckets")
+        )
+    return dealt[0].join(cells, [*left_key, "_left"]).join(dealt[1], [*right_key, "_right"]).drop("_left", "_right")

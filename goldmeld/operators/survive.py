@@ -59,7 +59,8 @@ def member_choices(links: DataFrame, records: DataFrame, spec: MatchSpec) -> Dat
         F.col("id").alias("member"),
         *[eligible_value(a, spec).alias(a.column) for a in attrs],
     )
-    members = links.join(values, "member")
+    # One row per member, however many rules link it, before its values are attached.
+    members = links.groupBy("anchor", "member").agg(F.collect_set("rule").alias("rules")).join(values, "member")
     aggs = []
     for a in attrs:
         order = F.when(F.col(a.column).isNotNull(), F.col("member"))
@@ -70,7 +71,7 @@ def member_choices(links: DataFrame, records: DataFrame, spec: MatchSpec) -> Dat
             aggs.append(F.min_by(F.col(a.column), order).alias(f"{a.column}__value"))
             aggs.append(F.min(order).alias(f"{a.column}__source"))
     aggs.append(F.collect_set("member").alias("_members"))
-    aggs.append(F.collect_set("rule").alias("_rules"))
+    aggs.append(F.array_distinct(F.flatten(F.collect_set("rules"))).alias("_rules"))
     return members.groupBy("anchor").agg(*aggs)
 
 

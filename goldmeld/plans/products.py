@@ -28,9 +28,30 @@ def dedup_masters(records: DataFrame, spec: MatchSpec, as_of=AS_OF) -> DataFrame
     )
 
 
+def with_supplier_keys(products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """``products`` plus ``supplier_key``: the golden supplier that holds the product's
+    supplier, or the supplier id itself where no supplier record has it."""
+    masters = dedup_masters(suppliers, SUPPLIER_MATCH)
+    golden = key_to_master(suppliers, crosswalk(masters), key="supplier_id").select(
+        "supplier_id", F.concat(F.lit("golden "), F.col("master_id").cast("string")).alias("_golden")
+    )
+    return (
+        products.join(golden, "supplier_id", "left")
+        .withColumn("supplier_key", F.coalesce("_golden", "supplier_id"))
+        .drop("_golden")
+    )
+
+
+def loaded_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleansed products with the keys of their golden suppliers."""
+    suppliers = loaded_rows(read_staging(spark, folder, SUPPLIER), SUPPLIER)
+    products = loaded_rows(read_staging(spark, folder, PRODUCT), PRODUCT)
+    return with_supplier_keys(products, suppliers).transform(materialize)
+
+
 def product_dedup_masters(spark: SparkSession, folder: str) -> DataFrame:
     """Golden products: re-sent keys and copies under new keys merged."""
-    return dedup_masters(loaded_rows(read_staging(spark, folder, PRODUCT), PRODUCT), PRODUCT_MATCH)
+    return dedup_masters(loaded_products(spark, folder), PRODUCT_MATCH)
 
 
 def supplier_dedup_masters(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +61,7 @@ def supplier_dedup_masters(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_relink_to_products(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed sales re-pointed at golden products; sales of unknown products are dropped."""
-    products = loaded_rows(read_staging(spark, folder, PRODUCT), PRODUCT)
+    products = loaded_products(spark, folder)
     masters = dedup_masters(products, PRODUCT_MATCH)
     keys = key_to_master(products, crosswalk(masters), key="product_id")
     sales = loaded_rows(read_staging(spark, folder, SALES), SALES)

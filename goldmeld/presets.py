@@ -179,12 +179,13 @@ CUSTOMER_MATCH = MatchSpec(
 )
 
 # Product matching: a re-sent product key, or a copy under a new key with the
-# same name, category and supplier.  The latest record's commercial values win.
+# same name, category and supplier, where copies of a supplier count as one
+# (``supplier_key``).  The latest record's commercial values win.
 PRODUCT_MATCH = MatchSpec(
     entity=PRODUCT,
     rules=(
         EqualityRule(1, (("product_id",),)),
-        EqualityRule(2, (("product_name", "category", "supplier_id"),)),
+        EqualityRule(2, (("product_name", "category", "supplier_key"),)),
     ),
     attributes=(
         Survivorship("product_id", "non_null"),

@@ -10,12 +10,13 @@ from goldmeld.functions import trigram_set
 from goldmeld.operators.estimates import heavy_hitters
 from goldmeld.operators.graph import connected_components
 from goldmeld.operators.ids import number_rows
-from goldmeld.operators.match import equality_pairs, similarity_pairs
+from goldmeld.operators.match import delta_matches, equality_pairs, similarity_pairs
 from goldmeld.operators.pairs import self_pairs
 from goldmeld.operators.relink import key_to_master, orphan_facts, relink_facts, upsert
 from goldmeld.operators.review import apply_rejections, decision_outcomes
 from goldmeld.operators.similarity import minhash_similar_values, similar_values
 from goldmeld.operators.survive import crosswalk, merge_matches
+from goldmeld.plans.products import with_supplier_keys
 from goldmeld.presets import CUSTOMER_MATCH, CUSTOMER_RULES
 from goldmeld.sources.store import TableStore
 
@@ -26,7 +27,7 @@ def test_salted_self_pairs_equal_brute_force(spark):
     rng = random.Random(7)
     rows = [(rng.choice(["hot", "hot", "hot", "a", "b", None]), i) for i in range(300)]
     df = spark.createDataFrame(rows, "k string, id long").where(F.col("k").isNotNull())
-    got = {(r.id_1, r.id_2) for r in self_pairs(df, ["k"], bucket_rows=7, max_salt=9).collect()}
+    got = {(r.id_1, r.id_2) for r in self_pairs(df, ["k"], bucket_rows=7).collect()}
     want = {(a, b) for (ka, a), (kb, b) in itertools.combinations(rows, 2) if ka is not None and ka == kb and a < b}
     want |= {(b, a) for (ka, a), (kb, b) in itertools.combinations(rows, 2) if ka is not None and ka == kb and b < a}
     assert got == want
@@ -86,6 +87,42 @@ def test_fuzzy_rule_equals_brute_force(spark):
     assert approx <= exact
 
 
+def test_delta_matches_equal_brute_force_with_small_buckets(spark):
+    rng = random.Random(11)
+    firsts, lasts = ["Christopher", "Christopher", "CHRISTOPHER", "Ann", None], ["Smith", "Smith", "SMITH", "Lee"]
+    mails, phones, days = ["a@x.io", "b@x.io", None], ["1", None, None], [dt.date(1980, 1, 1), dt.date(1981, 1, 1), None]
+
+    def row(i):
+        return (i, f"k{i}", rng.choice(firsts), rng.choice(lasts), rng.choice(mails), rng.choice(phones), None, rng.choice(days), None, None, "WEB")
+
+    pending, masters = [row(i) for i in range(40)], [row(i) for i in range(100, 140)]
+    golden = _customers(spark, masters).withColumnRenamed("id", "reference_id")
+    found = delta_matches(_customers(spark, pending), golden, CUSTOMER_MATCH, bucket_rows=3).collect()
+    got = [(r.reference_id, r.matched_id, r.rule_number) for r in found]
+
+    def rules(a, b):
+        first, last, mail, phone, born = (a[k] is not None and a[k] == b[k] for k in (2, 3, 4, 5, 7))
+        alike = None not in (a[2], b[2]) and a[2].lower() == b[2].lower() and a[3].lower() == b[3].lower()
+        return [n for n, holds in enumerate((first and last and mail, (first or last) and (mail or born), first and phone, alike), 1) if holds]
+
+    want = {(m[0], p[0], n) for m in masters for p in pending for n in rules(m, p)}
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_products_of_copied_suppliers_match(spark):
+    suppliers = spark.createDataFrame(
+        [(1, "s1", "Acme", "Jo", None, None, "Main St", None), (2, "s2", "Acme", "Jo", None, None, None, None), (3, "s3", "Bolt", "Jo", None, None, None, None)],
+        "id long, supplier_id string, supplier_name string, contact_name string, phone_number string, email_address string, address string, country string",
+    )
+    for name in ("source_system", "created_date", "updated_date"):
+        suppliers = suppliers.withColumn(name, F.lit(None).cast("string" if name == "source_system" else "timestamp"))
+    products = spark.createDataFrame(
+        [(1, "s1"), (2, "s2"), (3, "s3"), (4, "gone"), (5, None)], "id long, supplier_id string"
+    )
+    keys = {r.id: r.supplier_key for r in with_supplier_keys(products, suppliers).collect()}
+    assert keys[1] == keys[2] != keys[3] and keys[4] == "gone" and keys[5] is None
+
+
 def _ledger(spark, rows):
     return spark.createDataFrame(rows, "matched_id_1 long, matched_id_2 long, rule_number int, status string")
 
