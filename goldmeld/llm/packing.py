@@ -140,8 +140,8 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col:
         for batch in small(batches):
             rows = []
             first = batch.column(2)[0].as_py() << 40 if batch.num_rows else 0
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                doc_id, ids = doc_id.as_py(), encoder.encode(text.as_py()) + end
+            for doc_id, ids in zip(batch.column(0), encoder.encode_all(batch.column(1))):
+                doc_id, ids = doc_id.as_py(), ids + end
                 total = len(ids) // 4
                 bounds = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 for piece, (start, stop) in enumerate(zip(bounds, bounds[1:])):

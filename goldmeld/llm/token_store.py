@@ -78,8 +78,8 @@ def write_token_store(
 
         for batch in batches:
             task = batch.column(2)[0].as_py() if batch.num_rows else 0
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = encoder.encode(text.as_py()) + end
+            for doc_id, ids in zip(batch.column(0), encoder.encode_all(batch.column(1))):
+                ids += end
                 frame = compressor.compress(ids)
                 block.append((doc_id.as_py(), frame, written))
                 written += len(ids) // 4

@@ -6,6 +6,10 @@ front of its blanks and each piece encoded by itself.  Most pieces of a corpus a
 words seen before, and a worker keeps their ids.  Texts that hold one of the
 tokenizer's special strings, or blanks in a row other than a blank before or after
 a word, go to the library whole, as do all texts of other kinds of tokenizers.
+
+New words are encoded together, as one text with a blank before each: a call for
+every word would cost twice as much.  The tokens that begin with a blank tell where
+each word's ids start.
 """
 
 from __future__ import annotations
@@ -14,16 +18,23 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Words a worker remembers; about 80 MB.
 CACHED_WORDS = 500_000
+# Characters of text that are encoded together, unless one text has more.
+RUN_CHARS = 1 << 21
 _BLANKS_IN_A_ROW = re.compile(r"\s \s")
+# How byte-level vocabularies write the blank.
+_BLANK = "\u0120"
 
 
 def tokenizer_path(name: str) -> str:
@@ -53,28 +64,74 @@ class TextEncoder:
             and split.get("use_regex", True)
             and not split.get("add_prefix_space")
         )
+        self.starts_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.starts_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(_BLANK)]] = True
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if not self.by_word or any(s in text for s in self.special) or _BLANKS_IN_A_ROW.search(text):
-            return self._whole(text)
-        first, *words = text.split(" ")
-        new = set(words).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > self.cached_words // 2:
-                # What isn't used again before the next change is forgotten.
-                self.known, self.older, new = {}, self.known, set(words)
-            unseen = new.difference(self.older)
-            self.known.update((word, self.older[word]) for word in new - unseen)
-            new = list(unseen)
-            found = self.tokenizer.encode_batch_fast([f" {word}" for word in new], add_special_tokens=False)
-            self.known.update((word, array("I", e.ids).tobytes()) for word, e in zip(new, found))
-        return self._whole(first) + b"".join(map(self.known.__getitem__, words))
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a blank before it.  No word may be empty or have
+        white space at its ends."""
+        ids = self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids
+        ids = np.array(ids, dtype="<u4")
+        starts = (4 * np.flatnonzero(self.starts_word[ids])).tolist()
+        ids = ids.tobytes()
+        return [ids[i:j] for i, j in zip(starts, [*starts[1:], len(ids)])]
+
+    def _learn(self, words: list[str]) -> None:
+        """Make sure that all of these words are in ``known``."""
+        new = [word for word in words if word not in self.known]
+        if len(self.known) + len(new) > self.cached_words // 2:
+            # What isn't used again before the next change is forgotten.
+            self.known, self.older, new = {}, self.known, words
+        unseen = []
+        for word in new:
+            if word in self.older:
+                self.known[word] = self.older[word]
+            elif word and not (word[0].isspace() or word[-1].isspace()):
+                unseen.append(word)
+            else:
+                self.known[word] = self._whole(f" {word}")
+        if unseen:
+            self.known.update(zip(unseen, self._words(unseen), strict=True))
+
+    def _by_word(self, texts: list[str]) -> list[bytes]:
+        heads = [text.partition(" ") for text in texts]
+        words = pc.split_pattern(pa.array([rest if blank else None for _, blank, rest in heads], pa.string()), " ")
+        bounds, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
+        different, place = words.dictionary.to_pylist(), words.indices.to_numpy()
+        self._learn(different)
+        found = [self.known[word] for word in different]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, sizes = (np.cumsum(sizes) - sizes)[place], sizes[place]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        # Each word's ids are copied from where they stand in ``found``.
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+        ids, bounds = ids.tobytes(), (4 * ends[bounds]).tolist()
+        return [self._whole(first) + ids[i:j] for (first, _, _), i, j in zip(heads, bounds, bounds[1:])]
+
+    def _encode_run(self, texts: list[str]) -> Iterator[bytes]:
+        cut = [
+            self.by_word and not (any(s in text for s in self.special) or _BLANKS_IN_A_ROW.search(text))
+            for text in texts
+        ]
+        by_word = iter(self._by_word([text for text, c in zip(texts, cut) if c]) if any(cut) else ())
+        return (next(by_word) if c else self._whole(text) for text, c in zip(texts, cut))
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers.  Texts are taken
+        together up to ``RUN_CHARS``, so that a word is looked up once for all of them."""
+        run, chars = [], 0
+        for text in texts:
+            run.append(text.as_py())
+            chars += len(run[-1])
+            if chars >= RUN_CHARS:
+                yield from self._encode_run(run)
+                run, chars = [], 0
+        yield from self._encode_run(run)
 
 
 @lru_cache(maxsize=4)
@@ -95,8 +152,8 @@ def token_ids(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
     def run(batches):
         encoder = text_encoder(tokenizer)
         for batch in batches:
-            ids = [encoder.encode(text.as_py()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            ids = pa.array(encoder.encode_all(batch.column(1)), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col))
     return rows.mapInArrow(run, rows.select("doc_id", F.col("text").cast("binary").alias("ids")).schema)

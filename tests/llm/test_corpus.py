@@ -7,12 +7,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from goldmeld.llm import exact_dedup, html_text, line_dedup, near_dedup, packing, pieces, quality, substring_dedup
 from goldmeld.llm import token_counts, token_store
+from goldmeld.llm import tokens
 from goldmeld.llm.tokens import tokenizer_path
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu", "ra") for b in ("den", "fil", "gor", "hes", "jum", "kit", "las")]
@@ -96,6 +98,18 @@ def test_a_small_bad_host_is_pulled_to_the_usual_rate(spark):
     assert rate["small"] < 0.9 < rate["bad"]
 
 
+@pytest.mark.parametrize("cached_words, run_chars", [(500_000, 1 << 21), (8, 40)])
+def test_encoder_equals_the_library(texts, monkeypatch, cached_words, run_chars):
+    monkeypatch.setattr(tokens, "RUN_CHARS", run_chars)
+    path = tokenizer_path("byte_bpe_50k.json")
+    odd = [" a", "a ", " ", "a\n b", "a \nb", "a\n \nb", "a\u00a0 b", "\u0120 \u0120x", "it's 'll 12,3 b", "a\x1c b", "\n", "x"]
+    column = pa.array([t or "" for t in texts.values()] + odd)
+    found = list(tokens.TextEncoder(path, cached_words).encode_all(column))
+    tokenizer = Tokenizer.from_file(path)
+    for text, ids in zip(column.to_pylist(), found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_is_gapless_and_near_its_bound(docs, texts):
     rows = packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), capacity=256).collect()
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
