@@ -54,6 +54,26 @@ def relink_facts(facts: DataFrame, keys: DataFrame, key: str = "customer_id") ->
     return facts.join(reached, key).select(*RELINKED_COLUMNS)
 
 
+def current_versions(facts: DataFrame, keys: DataFrame, key: str = "customer_id") -> DataFrame:
+    """The latest (highest id) version of each transaction, with the master that its
+    own customer key reaches, the number of versions and the first one's amount.
+
+    Versions are reduced before the join, so each transaction is joined once.
+    """
+    kept = ("id", key, "product_id", "transaction_date", "quantity", "total_amount", "currency")
+    latest = facts.groupBy("transaction_id").agg(
+        F.max_by(F.struct(*kept), "id").alias("_latest"),
+        F.count(F.lit(1)).alias("n_versions"),
+        F.min_by("total_amount", "id").alias("first_amount"),
+    )
+    masters = keys.select(key, F.col("master_id").alias("customer_master_id"))
+    return (
+        latest.select("transaction_id", "_latest.*", "n_versions", "first_amount")
+        .join(masters, key, "left")
+        .select("transaction_id", "id", "customer_master_id", *kept[2:], "n_versions", "first_amount")
+    )
+
+
 def orphan_facts(facts: DataFrame, keys: DataFrame, key: str = "customer_id") -> DataFrame:
     """Facts that reach no master, with the reason: ``null_key``, ``case_mismatch``
     (a key matches only when ASCII case is ignored) or ``unknown_key``."""

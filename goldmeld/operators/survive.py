@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from goldmeld.operators.graph import component_labels
 from goldmeld.operators.ids import number_rows
 from goldmeld.spec import MatchSpec, Survivorship
 from goldmeld.functions.conform import timestamp_literal
@@ -221,6 +222,21 @@ def merge_matches(
     return created.unionByName(updated).unionByName(untouched)
 
 
+def grouped_matches(ledger: DataFrame) -> DataFrame:
+    """Pending matches turned towards their group: every connected component of pending
+    pairs gets rows from its lowest id to each other member, one for each rule that
+    links the member, so that merging them gives one master per component."""
+    links = pending_links(ledger)
+    labels = component_labels(links.select(F.col("anchor").alias("a"), F.col("member").alias("b")))
+    ends = links.select(F.explode(F.array("anchor", "member")).alias("id"), "rule").distinct()
+    return ends.join(labels, "id").where("id != label").select(
+        F.col("label").alias("matched_id_1"),
+        F.col("id").alias("matched_id_2"),
+        F.col("rule").alias("rule_number"),
+        F.lit(PENDING).alias("status"),
+    )
+
+
 def close_matches(ledger: DataFrame, anchors: DataFrame) -> DataFrame:
     """Mark pending ledger rows merged wherever a processed anchor is on either side."""
     done = anchors.select(F.col("anchor").alias("_a")).distinct()

@@ -19,7 +19,7 @@ from goldmeld.operators.match import (
     similarity_pairs,
     single_rule_pairs,
 )
-from goldmeld.operators.relink import key_to_master, orphan_facts, relink_facts
+from goldmeld.operators.relink import current_versions, key_to_master, orphan_facts, relink_facts
 from goldmeld.operators.review import apply_rejections, review_queue
 from goldmeld.operators.similarity import similar_values, similarity
 from goldmeld.operators.survive import MERGED, PENDING, REJECTED, crosswalk, merge_matches
@@ -295,6 +295,11 @@ def relinked_sales(spark: SparkSession, folder: str) -> DataFrame:
     return relink_facts(_sales(spark, folder), _keys(spark, folder))
 
 
+def sales_current_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction once, in its latest version, on its golden customer."""
+    return current_versions(_sales(spark, folder), _keys(spark, folder))
+
+
 def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed sales that reach no golden customer, with the reason."""
     return orphan_facts(_sales(spark, folder), _keys(spark, folder))

@@ -18,9 +18,11 @@ from goldmeld.operators.match import delta_matches, initial_matches, match_key_s
 from goldmeld.operators.relink import key_to_master, orphan_facts, relink_facts, upsert
 from goldmeld.operators.review import apply_rejections, decision_outcomes
 from goldmeld.operators.survive import (
+    MERGED,
     PENDING,
     close_matches,
     crosswalk,
+    grouped_matches,
     mark_complete,
     merge_matches,
     pending_links,
@@ -135,13 +137,16 @@ class MdmCycle:
         return self.store.write(self.t_ledger, apply_rejections(ledger, decisions))
 
     # -- merge --------------------------------------------------------------
-    def merge(self, anchors: DataFrame | None = None, with_singletons: bool = True) -> DataFrame:
+    def merge(
+        self, anchors: DataFrame | None = None, with_singletons: bool = True, rebuild: bool = False
+    ) -> DataFrame:
         """Create or update masters from pending matches, close those matches and
         mark the covered records complete.  ``anchors`` limits the merge to some
-        anchors (column ``anchor``); every listed anchor must have a pending match."""
+        anchors (column ``anchor``); every listed anchor must have a pending match.
+        ``rebuild`` replaces all masters instead of updating them."""
         ledger = self.store.read(self.t_ledger)
         records = self.store.read(self.t_records)
-        masters = self.store.read(self.t_masters)
+        masters = None if rebuild else self.store.read(self.t_masters)
         links = pending_links(ledger)
         if anchors is not None:
             missing = anchors.select("anchor").join(links, "anchor", "left_anti").limit(1).collect()
@@ -150,12 +155,62 @@ class MdmCycle:
         merged = merge_matches(
             ledger, records, masters, self.spec, self.as_of, anchors, with_singletons
         )
-        masters = self.store.write(self.t_masters, merged.drop("_changed"))
+        masters = self._write_masters(merged)
         done = links.select("anchor") if anchors is None else anchors.select("anchor")
         self.store.write(self.t_ledger, close_matches(ledger, done))
         self.store.write(self.t_records, mark_complete(records, crosswalk(masters)))
         return masters
 
+    def merge_groups(self) -> DataFrame:
+        """Create one master per connected component of pending matches, so that every
+        record is in exactly one; for the first merge of a store."""
+        if not self.is_initial():
+            raise ValueError("groups can only be merged before there are masters")
+        ledger = self.store.read(self.t_ledger)
+        records = self.store.read(self.t_records)
+        groups = materialize(grouped_matches(ledger))
+        masters = self._write_masters(merge_matches(groups, records, None, self.spec, self.as_of))
+        self.store.write(self.t_ledger, close_matches(ledger, pending_links(ledger).select("anchor")))
+        self.store.write(self.t_records, mark_complete(records, crosswalk(masters)))
+        return masters
+
+    def _write_masters(self, merged: DataFrame) -> DataFrame:
+        """Replace the masters; a ``reference_id`` that two of them share fails the merge."""
+        shared = merged.groupBy("reference_id").count().where("count > 1").limit(1).collect()
+        if shared:
+            raise ValueError(f"several masters have reference_id {shared[0]['reference_id']}")
+        return self.store.write(self.t_masters, merged.drop("_changed"))
+
+    def unmerge(self, decisions: DataFrame) -> DataFrame:
+        """Apply rejections that arrive after the merge and undo what they forbid.
+
+        Merged matches are opened again, the rejected ones among them stay rejected,
+        masters are built anew from the others, and facts are re-pointed.  Returns the
+        facts whose master now stands for another record: ``id, old_reference_id,
+        new_reference_id, total_amount``.
+        """
+        before = self._key_references("old_reference_id")
+        ledger = self.store.read(self.t_ledger)
+        merged = F.col("status") == MERGED
+        self.store.write(
+            self.t_ledger, ledger.withColumn("status", F.when(merged, F.lit(PENDING)).otherwise(F.col("status")))
+        )
+        self.reject(decisions)
+        self.merge(rebuild=True)
+        relinked = self.relink()
+        moved = before.join(self._key_references("new_reference_id"), "customer_id").where(
+            "old_reference_id != new_reference_id"
+        )
+        facts = self.store.read(self.t_facts).join(relinked.select("id"), "id", "left_semi")
+        return facts.join(moved, "customer_id").select("id", "old_reference_id", "new_reference_id", "total_amount")
+
+    def _key_references(self, name: str) -> DataFrame:
+        """``customer_id`` and the ``reference_id`` of the master it reaches, as ``name``."""
+        masters = self.store.read(self.t_masters)
+        keys = key_to_master(self.store.read(self.t_records), crosswalk(masters))
+        references = masters.select("master_id", F.col("reference_id").alias(name))
+        return materialize(keys.join(references, "master_id").select("customer_id", name))
+
     # -- relink -------------------------------------------------------------
     def relink(self) -> DataFrame:
         """Re-point every cleansed fact at one master, upsert them into the relinked
@@ -328,6 +383,32 @@ def golden_customer_masters(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def golden_masters_transitive(spark: SparkSession, folder: str) -> DataFrame:
+    """One golden record per chain of matches: every customer record is in exactly one."""
+    cycle = _customer_cycle(spark, folder, "groups")
+    cycle.match()
+    cycle.reject(read_table(spark, folder, "match_decisions"))
+    return cycle.merge_groups().select(
+        "master_id",
+        "reference_id",
+        "merged_ids",
+        "merged_with_rules",
+        *CUSTOMER_MATCH.attribute_names,
+        "source_system",
+    )
+
+
+def late_rejection_unmerge(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales that move to another golden customer when all rejections arrive only after
+    the merge."""
+    cycle = _customer_cycle(spark, folder, "unmerge")
+    cycle.load(staged_facts=read_staging(spark, folder, SALES))
+    cycle.match()
+    cycle.merge()
+    cycle.relink()
+    return cycle.unmerge(read_table(spark, folder, "match_decisions"))
+
+
 def sales_relink(spark: SparkSession, folder: str) -> DataFrame:
     """Cleansed sales re-pointed at golden customers, as upserted into the relinked table."""
     cycle = _customer_cycle(spark, folder, "relink")

@@ -116,3 +116,60 @@ def test_damaged_commit_log_is_an_error_and_a_missing_one_is_empty(spark, tmp_pa
         checksum.write_bytes(b"")
     with pytest.raises(Exception):
         TableStore(spark, str(tmp_path / "s")).read("t")
+
+
+def _reviewed_cycle(spark, folder, path, decisions):
+    cycle = MdmCycle(spark, TableStore(spark, str(path)))
+    cycle.load(read_staging(spark, folder, CUSTOMER), read_staging(spark, folder, SALES))
+    cycle.match()
+    if decisions:
+        cycle.reject(read_table(spark, folder, "match_decisions"))
+    return cycle
+
+
+def test_merged_groups_are_the_components_of_pending_matches(spark, data_dir, tmp_path):
+    cycle = _reviewed_cycle(spark, f"{data_dir}/sf0.001", tmp_path / "tables", decisions=True)
+    records = {r["id"]: r for r in cycle.store.read(cycle.t_records).collect()}
+    pending = [r for r in cycle.store.read(cycle.t_ledger).collect() if r["status"] == "pending"]
+    group = {i: {i} for i in records}
+    for r in pending:
+        joined = group[r["matched_id_1"]] | group[r["matched_id_2"]]
+        for i in joined:
+            group[i] = joined
+    masters = cycle.merge_groups().orderBy("master_id").collect()
+    expected = {min(g): sorted(g) for g in group.values()}
+    assert {m["reference_id"]: m["merged_ids"] for m in masters} == expected
+    order = sorted(expected, key=lambda i: (len(expected[i]) == 1, i))
+    assert [(m["master_id"], m["reference_id"]) for m in masters] == list(enumerate(order, 1))
+    for m in masters:
+        first, *others = m["merged_ids"]
+        assert m["merged_with_rules"] == sorted({r["rule_number"] for r in pending if r["matched_id_1"] in group[first]})
+        values = [records[i]["address"] for i in others if records[i]["address"] is not None]
+        assert m["address"] == (values or [records[first]["address"]])[0]
+        trusted = [records[i] for i in others if records[i]["source_system"] == "CRM"]
+        names = [r["last_name"] for r in trusted if r["last_name"] is not None]
+        assert m["last_name"] == (names or [records[first]["last_name"]])[0]
+    assert cycle.store.read(cycle.t_ledger).where("status = 'pending'").isEmpty()
+    assert cycle.store.read(cycle.t_records).where("NOT mdm_complete").isEmpty()
+
+
+def test_late_rejections_end_where_early_ones_do(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+
+    def references(cycle):
+        masters = {r["master_id"]: r["reference_id"] for r in cycle.store.read(cycle.t_masters).collect()}
+        return {r["id"]: masters[r["customer_master_id"]] for r in cycle.store.read(cycle.t_relinked).collect()}
+
+    early = _reviewed_cycle(spark, folder, tmp_path / "early", decisions=True)
+    early.merge()
+    early.relink()
+    late = _reviewed_cycle(spark, folder, tmp_path / "late", decisions=False)
+    late.merge()
+    late.relink()
+    before, after = references(late), references(early)
+    moved = late.unmerge(read_table(spark, folder, "match_decisions")).collect()
+    assert {r["id"]: (r["old_reference_id"], r["new_reference_id"]) for r in moved} == {
+        i: (before[i], after[i]) for i in before if before[i] != after[i]
+    }
+    assert len(moved) > 0
+    assert _snapshot(late.store, late) == _snapshot(early.store, early)
