@@ -102,7 +102,8 @@ class TextEncoder:
         heads = [text.partition(" ") for text in texts]
         words = pc.split_pattern(pa.array([rest if blank else None for _, blank, rest in heads], pa.string()), " ")
         bounds, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
-        different, place = words.dictionary.to_pylist(), words.indices.to_numpy()
+        # Many times as fast as ``to_pylist``.
+        different, place = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
         self._learn(different)
         found = [self.known[word] for word in different]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
