@@ -6,13 +6,17 @@ several hashes each, and every tree sorts all classes by its hashes.  Classes th
 agree in a long prefix stand next to each other there, so each one's candidates
 are its nearest neighbours with at least ``MIN_PREFIX`` hashes in common.  Where a
 region of the order is crowded the neighbours agree in more hashes, where it is
-sparse in fewer; no bucket is ever paired out.  A sort by range splits crowded
-regions between tasks.
+sparse in fewer.  A sort by range splits crowded regions between tasks.
 
 Candidates whose signatures rule out the wanted similarity are dropped, with a
 margin of four standard deviations.  The others are confirmed on the full shingle
 sets: first each class with its likeliest partner, then every candidate pair that
 the links found so far don't already put into one group.
+
+Where more classes share a prefix than the neighbours cover, such as many copies
+that are similar only to their original, the rest is compared too.  Those that links
+already put into one group need no comparison with each other.  All others are dealt
+into blocks, and each pair of blocks is compared on the full shingle sets in one task.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ TREES = 16
 TREE_HASHES = 8
 MIN_PREFIX = 3
 REACH = 3
+BLOCK = 500
 
 _HASHES = TREES * TREE_HASHES
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 31, _HASHES, dtype=np.uint32) * 2 + 1
@@ -186,6 +191,104 @@ def similar_links(
     return links.unionByName(staged(confirmed(open_pairs, sets, percent), "links"))
 
 
+def crowds(classes: DataFrame, labels: DataFrame) -> DataFrame:
+    """``bucket, low, high, block, id, label``: the pairs of blocks to compare, ``low`` with
+    ``high``, and the classes in either.
+
+    A bucket holds the classes with one prefix in one tree.  Its largest group is never
+    compared with itself, and buckets that neighbours cover or that are one group are left out.
+    """
+    width = 4 * TREE_HASHES
+    prefixes = F.transform(
+        F.sequence(F.lit(0), F.lit(TREES - 1)),
+        lambda t: F.xxhash64(t, F.substring("signature", t * width + 1, F.lit(4 * MIN_PREFIX))),
+    )
+    members = classes.select("id", F.explode(prefixes).alias("bucket"))
+    large = staged(members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > REACH + 1), "buckets")
+    members = staged(
+        members.join(large.select("bucket"), "bucket")
+        .join(labels, "id", "left")
+        .select("bucket", "id", F.coalesce("label", "id").alias("label")),
+        "members",
+    )
+    blocks = lambda n: F.ceil(n / BLOCK)
+    unlinked = (
+        members.groupBy("bucket", "label")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n"))
+        .where("main.n < n")
+        .select(
+            "bucket",
+            F.col("main.label").alias("main"),
+            blocks(F.col("main.n")).alias("main_blocks"),
+            blocks(F.col("n") - F.col("main.n")).alias("other_blocks"),
+        )
+    )
+    in_main, salt = F.col("label") == F.col("main"), F.xxhash64("id")
+    main_blocks, other_blocks = F.col("main_blocks"), F.col("other_blocks")
+    block = F.when(in_main, other_blocks + F.pmod(salt, main_blocks)).otherwise(F.pmod(salt, other_blocks))
+    last = other_blocks - 1 + F.when(in_main, 0).otherwise(main_blocks)
+    return (
+        members.join(unlinked, "bucket")
+        .select("bucket", "id", "label", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "label")
+    )
+
+
+def shared_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, width: int = 4096) -> np.ndarray:
+    """How many shingles each set of ``left`` shares with each of ``right``, both given as indexes."""
+    hashes, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, columns, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    repeated = counts > 1
+    owners, columns = owners[repeated[columns]], (np.cumsum(repeated) - 1)[columns[repeated[columns]]]
+    order = np.argsort(columns, kind="stable")
+    owners, columns = owners[order], columns[order]
+    shared = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, int(repeated.sum()), width):
+        first, stop = np.searchsorted(columns, [start, start + width])
+        has = np.zeros((len(sets), width), np.float32)
+        has[owners[first:stop], columns[first:stop] - start] = 1
+        shared += (has[left] @ has[right].T).astype(np.int64)
+    return shared
+
+
+def joining_pairs(pairs: np.ndarray, labels: list[int]) -> list[int]:
+    """Indexes of the pairs that connect groups which the pairs before them don't."""
+    parents = {label: label for label in labels}
+
+    def root(label: int) -> int:
+        while parents[label] != label:
+            parents[label] = label = parents[parents[label]]
+        return label
+
+    joining = []
+    for i, (one, other) in enumerate(pairs.tolist()):
+        one, other = root(labels[one]), root(labels[other])
+        if one != other:
+            parents[one] = other
+            joining.append(i)
+    return joining
+
+
+def crowd_links(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: confirmed links that connect all similar classes within the ``cells`` of ``crowds``."""
+
+    def run(cell: pa.Table) -> pa.Table:
+        ids, block, labels = (cell[name].to_numpy() for name in ("id", "block", "label"))
+        shingles = [np.frombuffer(x.as_py(), np.uint64) for x in cell["shingles"]]
+        left, right = (np.flatnonzero(block == cell[side][0].as_py()) for side in ("low", "high"))
+        sizes = np.array([len(x) for x in shingles])
+        shared = shared_counts(shingles, left, right)
+        similar = 100 * shared >= percent * (sizes[left][:, None] + sizes[right] - shared)
+        one, other = np.nonzero(similar & (labels[left][:, None] != labels[right]))
+        pairs = np.column_stack([left[one], right[other]])
+        ends = ids[pairs[joining_pairs(pairs, labels.tolist())]].reshape(-1, 2)
+        return pa.table({"a": ends.min(axis=1), "b": ends.max(axis=1)})
+
+    return cells.join(sets, "id").groupBy("bucket", "low", "high").applyInArrow(run, "a bigint, b bigint")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -205,7 +308,12 @@ def near_duplicates(
         .select("set_id", F.col("least.doc_id").alias("id"), "least.signature", "least.sketch"),
         "classes",
     )
-    labels = component_labels(similar_links(docs, classes, shingle_words, percent, id_col, text_col))
+    links = similar_links(docs, classes, shingle_words, percent, id_col, text_col)
+    labels = component_labels(links)
+    cells = staged(crowds(classes, labels), "crowds")
+    if not cells.isEmpty():
+        sets = staged(shingle_sets(docs, cells.select("id").distinct(), shingle_words, id_col, text_col), "shingles")
+        labels = component_labels(links.unionByName(staged(crowd_links(cells, sets, percent), "links")))
     grouped = classes.select("set_id", "id").join(labels, "id", "left").select(
         "set_id", F.coalesce("label", "id").alias("component_id")
     )

@@ -80,6 +80,26 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert by_id(near_dedup.near_duplicates(docs, 3, 85), "component_id") == group
 
 
+def test_copies_similar_only_to_their_original_join_it(spark):
+    original, draw = prose(8, 600).split(), random.Random(9)
+    rows = [(0, " ".join(original))]
+    for i in range(1, 601):
+        copy = list(original)
+        for j in draw.sample(range(0, 600, 4), 14):
+            copy[j] = f"{copy[j]}{i}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert set(by_id(near_dedup.near_duplicates(docs, 3, 85), "component_id").values()) == {0}
+
+
+def test_shared_shingles_are_counted_across_column_blocks():
+    draw = np.random.default_rng(4)
+    sets = [np.unique(draw.integers(0, 90, n).astype(np.uint64)) for n in (1, 20, 50, 80, 200)]
+    found = near_dedup.shared_counts(sets, np.array([0, 1, 2]), np.array([2, 3, 4]), width=7)
+    for i, j in itertools.product(range(3), range(2, 5)):
+        assert i == j or found[i, j - 2] == len(np.intersect1d(sets[i], sets[j]))
+
+
 def test_quality_measures(docs, texts):
     got = {r["doc_id"]: r for r in quality.quality_verdicts(docs, keep_text=False).collect()}
     for i, t in texts.items():
