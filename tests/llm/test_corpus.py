@@ -206,6 +206,28 @@ def test_later_windows_equal_brute_force(spark):
     assert {(r["doc_id"], r["line"], r["height"]) for r in found} == want
 
 
+def test_short_lines_known_from_different_documents_stay(spark):
+    rows = [(1, "so it is\nfirst"), (2, "second\nwe will see"), (3, "so it is\nwe will see"), (4, "x\nso it is\nwe will see")]
+    got = by_id(line_dedup.delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")), "text")
+    assert got == {**dict(rows), 4: "x"}
+
+
+@pytest.mark.parametrize("min_words", [1, 5, 7])
+def test_deleted_lines_equal_brute_force(spark, min_words):
+    draw = random.Random(6)
+    lines = {i: [draw.choice(["a", "b", "c c", "d d d"]) for _ in range(draw.randint(1, 12))] for i in range(14)}
+    rows = spark.createDataFrame([(i, "\n".join(x)) for i, x in lines.items()], "doc_id long, text string")
+    want, seen = {}, {}
+    for i, x in lines.items():
+        gone = set()
+        for start, stop in itertools.combinations(range(len(x) + 1), 2):
+            earlier = seen.setdefault(tuple(x[start:stop]), (i, start)) != (i, start)
+            if earlier and len(" ".join(x[start:stop]).split()) >= min_words:
+                gone.update(range(start, stop))
+        want[i] = "\n".join(line for j, line in enumerate(x) if j not in gone)
+    assert by_id(line_dedup.delete_repeated_lines(rows, min_words), "text") == want
+
+
 def test_repeated_passage_goes_wherever_it_stands(docs, texts):
     got = {r["doc_id"]: r for r in substring_dedup.delete_repeated_passages(docs.drop("kept")).collect()}
     assert 40 <= got[6]["removed_words"] <= 60
