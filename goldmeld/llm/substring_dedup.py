@@ -3,12 +3,14 @@
 A gear hash rolls over each text's bytes, and a word starts a new chunk where the
 hash of the 16 bytes before it allows it.  That depends on nothing further away, so
 a passage is cut at the same words wherever it stands, and an insertion shifts no
-cut beyond itself.  A chunk found in several documents stays in the one with the
-smallest id.  In the others, runs of such chunks with at least ``min_words`` words
-are deleted.  A passage can lose the words before its first and after its last cut
-from what is found, a few on either side.
-
-Only chunk digests are grouped.  Digests that pass a filter of bounded size are
+cut beyond itself.  Chunks are short and often recur by chance, so they are compared
+in windows: as many in a row as it takes to reach ``min_words`` words, from each chunk
+on and back from each.  These windows cover every longer run of chunks.  A window found
+in several documents stays in the one with the smallest id and is deleted in the
+others.  A passage can lose the words before its first and after its last cut from
+what is found, a few on either side.
+
+Only window digests are grouped.  Digests that pass a filter of bounded size are
 shuffled once more to find the documents that hold later copies.
 """
 
@@ -57,43 +59,54 @@ def cut(text: bytes, chunk_words: int = CHUNK_WORDS) -> tuple[list[int], list[in
     return bounds, digests, np.diff(first, append=len(words)).tolist()
 
 
-def without_repeats(text: bytes, repeated: set[int], chunk_words: int, min_words: int) -> tuple[bytes, int]:
-    """The text without its runs of repeated chunks, and how many words went."""
+def windows(digests: list[int], counts: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shortest runs of chunks with ``min_words`` words that start or end at each chunk:
+    their first chunks, the chunks after their last, and their digests."""
+    words, size = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)]), len(digests)
+    stops = np.searchsorted(words, words[:-1] + min_words)
+    starts = np.searchsorted(words, words[1:] - min_words, side="right") - 1
+    onward, back = np.flatnonzero(stops <= size), np.flatnonzero(starts >= 0)
+    spans = np.unique(np.concatenate([onward * (size + 1) + stops[onward], starts[back] * (size + 1) + back + 1]))
+    firsts, ends = np.divmod(spans, size + 1)
+    row = np.array(digests, np.int64).tobytes()
+    found = [xxhash.xxh3_64_intdigest(row[8 * i : 8 * j]) >> 1 for i, j in zip(firsts.tolist(), ends.tolist())]
+    return firsts, ends, np.array(found, np.int64)
+
+
+def without_repeats(text: bytes, repeated: list[int], chunk_words: int, min_words: int) -> tuple[bytes, int]:
+    """The text without its repeated windows, and how many words went."""
     bounds, digests, counts = cut(text, chunk_words)
-    kept, done, removed, i = [], 0, 0, 0
-    while i < len(digests):
-        stop, words = i, 0
-        while stop < len(digests) and digests[stop] in repeated:
-            words += counts[stop]
-            stop += 1
-        if words >= min_words:
-            kept.append(text[done : bounds[i]])
-            done, removed = bounds[stop], removed + words
-        i = stop + 1
-    return b"".join([*kept, text[done:]]), removed
-
-
-def later_copies(docs: DataFrame, id_col: str, text_col: str, chunk_words: int) -> DataFrame:
-    """``doc_id, repeated``: the digests of a document's chunks that a smaller id has too."""
+    firsts, ends, found = windows(digests, counts, min_words)
+    gone = np.isin(found, np.array(repeated, np.int64))
+    edges = np.zeros(len(digests) + 1, np.int64)
+    np.add.at(edges, firsts[gone], 1)
+    np.add.at(edges, ends[gone], -1)
+    deleted = np.cumsum(edges)[:-1] > 0
+    kept = [text[a:b] for a, b, out in zip(bounds, bounds[1:], deleted.tolist()) if not out]
+    return b"".join([text[: bounds[0]] if bounds else text, *kept]), int(np.array(counts, np.int64)[deleted].sum())
+
+
+def later_copies(docs: DataFrame, id_col: str, text_col: str, chunk_words: int, min_words: int) -> DataFrame:
+    """``doc_id, repeated``: the digests of a document's windows that a smaller id has too."""
 
     def run(batches):
         for batch in small(batches):
-            digests = [np.unique(np.array(cut(t.as_py(), chunk_words)[1], np.int64)) for t in batch.column(1)]
+            digests = [np.unique(windows(*cut(t.as_py(), chunk_words)[1:], min_words)[2]) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(digests, pa.list_(pa.int64()))], ["doc_id", "digests"]
             )
 
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text"))
-    chunks = staged(rows.mapInArrow(run, "doc_id bigint, digests array<bigint>"), "chunks")
-    chunks = chunks.select("doc_id", F.explode("digests").alias("digest"))
+    found = staged(rows.mapInArrow(run, "doc_id bigint, digests array<bigint>"), "windows")
+    found = found.select("doc_id", F.explode("digests").alias("digest"))
     firsts = staged(
-        chunks.groupBy("digest")
+        found.groupBy("digest")
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
         .where("first_id < last_id")
         .select("digest", "first_id"),
         "repeated",
     )
-    found = with_hits(chunks, "digest", key_filter(firsts, "digest")).where("maybe").select("doc_id", "digest")
+    found = with_hits(found, "digest", key_filter(firsts, "digest")).where("maybe").select("doc_id", "digest")
     return (
         found.join(firsts, "digest")
         .where("doc_id > first_id")
@@ -111,14 +124,15 @@ def delete_repeated_passages(
 ) -> DataFrame:
     """``docs`` with repeated passages deleted from the text, plus ``removed_words``.
 
+    A passage is deleted if it stands as a whole in one document with a smaller id.
     Passages repeated only within one document stay.  A whole copy of a document
     with a smaller id ends up empty.  NULL texts stay NULL.  Rows with the same id
     count as one document, and rows without an id are returned as they are.
     """
 
     def rewrite(text: str, repeated: list[int]) -> tuple[str, int]:
-        kept, removed = without_repeats(text.encode(), set(repeated), chunk_words, min_words)
+        kept, removed = without_repeats(text.encode(), repeated, chunk_words, min_words)
         return kept.decode(), removed
 
-    copies = later_copies(docs, id_col, text_col, chunk_words)
+    copies = later_copies(docs, id_col, text_col, chunk_words, min_words)
     return rewrite_texts(docs, copies, rewrite, "removed_words", id_col, text_col)

@@ -235,6 +235,20 @@ def test_repeated_passage_goes_wherever_it_stands(docs, texts):
     assert got[5]["text"] == texts[5] and got[14]["text"] == texts[14]
 
 
+def test_deleted_passages_stood_together_in_one_earlier_document(spark):
+    draw = random.Random(12)
+    words = {i: [draw.choice("abcd") for _ in range(draw.randint(0, 25))] for i in range(12)}
+    rows = spark.createDataFrame([(i, " ".join(x)) for i, x in words.items()], "doc_id long, text string")
+    want, seen = {}, set()
+    for i, x in words.items():
+        spans = [(a, b) for a, b in itertools.combinations(range(len(x) + 1), 2) if b - a >= 4]
+        gone = {j for a, b in spans if tuple(x[a:b]) in seen for j in range(a, b)}
+        seen |= {tuple(x[a:b]) for a, b in spans}
+        want[i] = [word for j, word in enumerate(x) if j not in gone]
+    got = by_id(substring_dedup.delete_repeated_passages(rows, min_words=4, chunk_words=1), "text")
+    assert {i: text.split() for i, text in got.items()} == want
+
+
 def test_page_text_without_furniture_and_template(spark):
     notice = "<div><p>Call our shop today</p></div>"
     page = "<html><body><nav>Home</nav>%s<div><h1>T%d</h1><p>A%d &amp; b<b>c</b>\n d<p>last %d</div><div class='comments'>x</div>"
