@@ -123,14 +123,15 @@ class PageReader(HTMLParser):
             self.text.append(data)
 
     def read(self, html: str) -> tuple[list[str], list[list[int]]]:
-        """The article's blocks, or all that isn't furniture where no article is marked,
-        and the subtree hashes around each."""
+        """The blocks marked as article, or all that isn't furniture where those hold less than
+        half of its text, as teasers do, and the subtree hashes around each."""
         self.feed(html)
         self.close()
         self.close_to(1)
         self.end_block()
-        marked = any(in_article for *_, in_article in self.blocks)
-        chosen = [b for b in self.blocks if b[2] or not marked]
+        marked = [b for b in self.blocks if b[2]]
+        size = lambda blocks: sum(len(text) for text, *_ in blocks)
+        chosen = marked if 2 * size(marked) >= size(self.blocks) else self.blocks
         return [text for text, *_ in chosen], [[self.hashes[i] for i in around] for _, around, _ in chosen]
 
 

@@ -260,6 +260,13 @@ def test_page_text_without_furniture_and_template(spark):
     assert got[92] == "Call our shop today T1 A1 & bc d last 1"
 
 
+def test_teasers_marked_as_articles_do_not_replace_the_main_text():
+    page = "<body><div><p>%s</p></div><article>%s</article></body>"
+    long, short = prose(10, 50), prose(11, 5)
+    assert html_text.PageReader().read(page % (long, short))[0] == [long, short]
+    assert html_text.PageReader().read(page % (short, long))[0] == [long]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = tokenizer_path("byte_bpe_50k.json")
