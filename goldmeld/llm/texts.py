@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,18 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def hashed_words(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """``bounds, hashes``: the word hashes of all texts in a row, and where each text's
+    begin and end among them.  A word that comes back is hashed once."""
+    cut = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    words = cut.flatten().dictionary_encode()
+    different, places = words.dictionary.cast(pa.binary()).to_pylist(), words.indices.to_numpy()
+    # Blanks at the ends of a text leave empty words.
+    real = np.fromiter(map(bool, different), bool, len(different))[places]
+    bounds = np.concatenate([[0], np.cumsum(real)])[cut.offsets.to_numpy() - cut.offsets[0].as_py()]
+    return bounds, word_hashes(different)[places[real]]
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash for each run of ``size`` neighbours; order counts.  Fewer than
     ``size`` hashes give one window over all of them, and none give none."""
