@@ -97,34 +97,35 @@ def likeness(one: str | Column, other: str | Column) -> Column:
     return 1 - apart / F.lit(float(BITS))
 
 
-def _halves(prints: pa.Array) -> np.ndarray:
-    """Fingerprints as rows of two 64-bit numbers."""
-    return np.frombuffer(bytes.fromhex("".join(prints.to_pylist())), dtype=">u8").reshape(-1, 2).astype(np.uint64)
-
-
-def _keys(prints: np.ndarray, radius: int) -> np.ndarray:
-    """A row of keys for each fingerprint: for every two blocks, a hash of their bits."""
-    bits = np.unpackbits(prints.astype(">u8").view(np.uint8).reshape(len(prints), -1), axis=1)
-    cuts = np.linspace(0, BITS, radius + 3).astype(int)
-    blocks = []
-    for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
-        packed = np.packbits(bits[:, start:end], axis=1)
-        packed = np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8)))
-        words = np.ascontiguousarray(packed).view(np.uint64)
-        number = np.full(len(words), i + 1, dtype=np.uint64)
-        for column in words.T:
-            number = (number ^ column) * _SALTS[0]
-            number ^= number >> np.uint64(31)
-        blocks.append(number)
-    pairs = [(one * _SALTS[1]) ^ other for one, other in itertools.combinations(blocks, 2)]
-    return np.stack(pairs, axis=1).view(np.int64)
-
-
-def _spanning_links(ids: np.ndarray, prints: np.ndarray, radius: int) -> Iterator[tuple]:
+def _orders(radius: int) -> list[np.ndarray]:
+    """For each table the order of its bits: two whole blocks, then the others."""
+    blocks = np.array_split(np.arange(BITS), radius + 2)
+    return [
+        np.concatenate([blocks[i], blocks[j], *(b for k, b in enumerate(blocks) if k not in (i, j))])
+        for i, j in itertools.combinations(range(len(blocks)), 2)
+    ]
+
+
+def _key_shift(radius: int) -> int:
+    """How far a permuted fingerprint's first 64 bits are shifted to leave only the bits of
+    the two leading blocks."""
+    return 64 - min(64, 2 * (BITS // (radius + 2)))
+
+
+def _bits(prints: np.ndarray) -> np.ndarray:
+    """Rows of two 64-bit numbers as rows of bits."""
+    return np.unpackbits(prints.astype(">u8").view(np.uint8).reshape(-1, BITS // 8), axis=1)
+
+
+def _numbers(bits: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(np.packbits(bits, axis=1)).view(">u8").astype(np.uint64)
+
+
+def _spanning_links(prints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that connect all fingerprints within the radius of each other, directly or
     through others, without returning every pair.  Each fingerprint is compared only
     with those that aren't connected yet."""
-    left = np.arange(len(ids))
+    left = np.arange(len(prints))
     while len(left) > 1:
         front, left = [left[0]], left[1:]
         while front and len(left):
@@ -133,53 +134,55 @@ def _spanning_links(ids: np.ndarray, prints: np.ndarray, radius: int) -> Iterato
             if near.any():
                 found, left = left[near], left[~near]
                 front.extend(found)
-                yield np.full(len(found), ids[at]), ids[found]
+                yield np.full(len(found), at), found
+
 
+def _links(table: int, prints: np.ndarray, radius: int) -> Iterator[pa.RecordBatch]:
+    """The same links, as pairs ``a, b`` of fingerprints with their bits in order again."""
+    found = list(_spanning_links(prints, radius))
+    if found:
+        back = np.argsort(_orders(radius)[table])
+        sides = (_bits(prints[np.concatenate(side)])[:, back] for side in zip(*found))
+        sides = (pa.array([row.tobytes().hex() for row in np.packbits(side, axis=1)]) for side in sides)
+        yield pa.RecordBatch.from_arrays([*sides], ["a", "b"])
 
-_LINKS = "a bigint, b bigint, key bigint, part int, ids binary, prints binary"
+
+_FOUND = "a string, b string, table int, key bigint, part int, prints binary"
+_NAMES = ["a", "b", "table", "key", "part", "prints"]
 
 
 def _compared(radius: int):
-    """Streams rows ``key, id, high, low`` sorted by key.  Groups with one key give links
+    """Streams rows ``table, high, low`` in this order.  Groups with one key give links
     ``a, b``; groups too large for one step also leave their parts, packed, so that
     other tasks can compare one part with another."""
-
-    def links(ids, prints):
-        found = list(_spanning_links(ids, prints, radius))
-        if found:
-            a, b = (np.concatenate(side) for side in zip(*found))
-            yield pa.RecordBatch.from_pydict(
-                {"a": a, "b": b, "key": pa.nulls(len(a), pa.int64()), "part": pa.nulls(len(a), pa.int32()),
-                 "ids": pa.nulls(len(a), pa.binary()), "prints": pa.nulls(len(a), pa.binary())}
-            )
-
-    def part(key, number, ids, prints):
-        yield pa.RecordBatch.from_pydict(
-            {"a": pa.nulls(1, pa.int64()), "b": pa.nulls(1, pa.int64()), "key": pa.array([key], pa.int64()),
-             "part": pa.array([number], pa.int32()), "ids": [ids.tobytes()], "prints": [prints.tobytes()]}
-        )
+    shift = np.uint64(_key_shift(radius))
 
     def run(batches):
-        key, number, held = None, 0, np.empty((0, 4), dtype=np.int64)
+        group, number, held = None, 0, []
 
-        def close(rows, last):
-            """Compare the rows collected for ``key``; pack them if they are one of several parts."""
-            ids, prints = rows[:, 1].copy(), rows[:, 2:].copy().view(np.uint64)
-            yield from links(ids, prints)
+        def close(prints, last):
+            for links in _links(group[0], prints, radius):
+                empty = [pa.nulls(len(links), t) for t in (pa.int32(), pa.int64(), pa.int32(), pa.binary())]
+                yield pa.RecordBatch.from_arrays([*links.columns, *empty], _NAMES)
             if number or not last:
-                yield from part(key, number, ids, prints)
+                values = [None, None, *group, number, prints.tobytes()]
+                types = (pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], _NAMES)
 
         for batch in batches:
-            rows = np.stack([column.to_numpy() for column in batch.columns], axis=1)
-            cuts = [0, *(np.flatnonzero(np.diff(rows[:, 0])) + 1), len(rows)]
-            for start, end in zip(cuts, cuts[1:]):
+            tables = batch.column(0).to_numpy()
+            prints = np.stack([c.to_numpy() for c in batch.columns[1:]], axis=1).view(np.uint64)
+            keys = (prints[:, 0] >> shift).view(np.int64)
+            cuts = np.flatnonzero((np.diff(keys) != 0) | (np.diff(tables) != 0)) + 1
+            for start, end in itertools.pairwise([0, *cuts.tolist(), len(keys)]):
                 if start == end:
                     continue
-                if rows[start, 0] != key:
+                here = (int(tables[start]), int(keys[start]))
+                if here != group:
                     if len(held) > 1 or number:
                         yield from close(held, last=True)
-                    key, number, held = int(rows[start, 0]), 0, held[:0]
-                held = np.concatenate([held, rows[start:end]]) if len(held) else rows[start:end]
+                    group, number, held = here, 0, held[:0]
+                held = np.concatenate([held, prints[start:end]]) if len(held) else prints[start:end]
                 while len(held) > _ROWS_AT_ONCE:
                     yield from close(held[:_ROWS_AT_ONCE], last=False)
                     number, held = number + 1, held[_ROWS_AT_ONCE:]
@@ -195,16 +198,14 @@ def _between_parts(parts: DataFrame, radius: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                ids = np.concatenate([np.frombuffer(row[c], np.int64) for c in ("ids", "ids_2")])
-                prints = np.concatenate([np.frombuffer(row[c], np.uint64).reshape(-1, 2) for c in ("prints", "prints_2")])
-                for a, b in _spanning_links(ids, prints, radius):
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                prints = np.frombuffer(row["prints"] + row["others"], np.uint64).reshape(-1, 2)
+                yield from _links(row["table"], prints, radius)
 
-    others = parts.select("key", *[F.col(c).alias(f"{c}_2") for c in ("part", "ids", "prints")])
-    cells = parts.join(others, "key").where("part < part_2")
+    others = parts.select("table", "key", F.col("part").alias("_part"), F.col("prints").alias("others"))
+    cells = parts.join(others, ["table", "key"]).where("part < _part")
     # Each pair of parts is work for a task of its own, however few bytes it has.
-    cells = cells.repartition(parts.sparkSession.sparkContext.defaultParallelism, "key", "part", "part_2")
-    return cells.select("ids", "prints", "ids_2", "prints_2").mapInArrow(run, "a bigint, b bigint")
+    cells = cells.repartition(parts.sparkSession.sparkContext.defaultParallelism, "table", "key", "part", "_part")
+    return cells.select("table", "prints", "others").mapInArrow(run, "a string, b string")
 
 
 def fingerprint_groups(
@@ -227,19 +228,23 @@ def fingerprint_groups(
         "fingerprints",
     )
 
-    def spread(batches):
+    def permuted(batches):
         for batch in batches:
-            halves = _halves(batch.column(0))
-            keys = _keys(halves, radius)
-            ids, (high, low) = batch.column(1).to_numpy(), halves.view(np.int64).T
-            columns = [keys.ravel(), *(np.repeat(c, keys.shape[1]) for c in (ids, high, low))]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "high", "low"])
-
-    tables = different.where("id IS NOT NULL").mapInArrow(spread, "key bigint, id bigint, high bigint, low bigint")
-    found = staged(
-        tables.repartition("key").sortWithinPartitions("key").mapInArrow(_compared(radius), _LINKS), "fingerprint-links"
-    )
-    links = found.where("a IS NOT NULL").select("a", "b")
-    parts = found.where("a IS NULL").select("key", "part", "ids", "prints")
-    labels = component_labels(links.unionByName(_between_parts(parts, radius)))
+            values = np.frombuffer(bytes.fromhex("".join(batch.column(0).to_pylist())), dtype=">u8")
+            bits = _bits(values.reshape(-1, 2))
+            for table, order in enumerate(_orders(radius)):
+                halves = _numbers(bits[:, order]).view(np.int64).T
+                columns = [pa.array(np.full(len(bits), table, np.int32)), *(pa.array(half) for half in halves)]
+                yield pa.RecordBatch.from_arrays(columns, ["table", "high", "low"])
+
+    tables = different.where("id IS NOT NULL").select("fingerprint")
+    tables = tables.mapInArrow(permuted, "table int, high bigint, low bigint")
+    dealt = tables.repartition("table", F.shiftrightunsigned("high", _key_shift(radius)))
+    found = staged(dealt.sortWithinPartitions("table", "high").mapInArrow(_compared(radius), _FOUND), "fingerprint-links")
+    parts = found.where("a IS NULL").select("table", "key", "part", "prints")
+    links = found.where("a IS NOT NULL").select("a", "b").unionByName(_between_parts(parts, radius)).distinct()
+    for side in ("a", "b"):
+        ids = different.select(F.col("fingerprint").alias(side), F.col("id").alias(f"{side}_id"))
+        links = links.join(ids, side)
+    labels = component_labels(links.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
     return different.join(labels, "id", "left").select("fingerprint", F.coalesce("label", "id").alias("group_id"))
