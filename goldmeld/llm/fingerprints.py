@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,7 @@ def likeness(one: str | Column, other: str | Column) -> Column:
     return 1 - apart / F.lit(float(BITS))
 
 
+@lru_cache
 def _orders(radius: int) -> list[np.ndarray]:
     """For each table the order of its bits: two whole blocks, then the others."""
     blocks = np.array_split(np.arange(BITS), radius + 2)
