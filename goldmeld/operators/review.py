@@ -112,6 +112,19 @@ def apply_rejections(ledger: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
+def without_rejected(found: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Newly found matches without those that a decision names, in either order of the two
+    ids, with their rule or with every rule (NULL)."""
+    low, high = F.least("matched_id_1", "matched_id_2"), F.greatest("matched_id_1", "matched_id_2")
+    vetoes = decisions.select(
+        F.least("reference_id", "matched_id").alias("_low"),
+        F.greatest("reference_id", "matched_id").alias("_high"),
+        F.col("rule_number").alias("_rule"),
+    ).distinct()
+    rule = F.col("_rule").isNull() | (F.col("_rule") == F.col("rule_number"))
+    return found.join(vetoes, (low == F.col("_low")) & (high == F.col("_high")) & rule, "left_anti")
+
+
 def decision_outcomes(ledger: DataFrame, decisions: DataFrame) -> DataFrame:
     """Per distinct decision: ``forward``, ``reversed`` or ``not_found``, and the
     number of ledger rows it hit."""

@@ -11,12 +11,15 @@ touches pending matches.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from goldmeld.operators.history import facts_as_of, new_versions, version_intervals
 from goldmeld.operators.match import delta_matches, initial_matches, match_key_sizes
 from goldmeld.operators.relink import key_to_master, orphan_facts, relink_facts, upsert
-from goldmeld.operators.review import apply_rejections, decision_outcomes
+from goldmeld.operators.review import apply_rejections, decision_outcomes, without_rejected
 from goldmeld.operators.survive import (
     MERGED,
     PENDING,
@@ -61,7 +64,9 @@ class MdmCycle:
         self.t_ledger = f"{name}_match_ledger"
         self.t_key_sizes = f"{name}_match_key_sizes"
         self.t_outcomes = f"{name}_rejection_outcomes"
+        self.t_decisions = f"{name}_match_decisions"
         self.t_masters = f"{name}_master"
+        self.t_history = f"{name}_master_history"
         self.t_facts = facts.name
         self.t_relinked = f"{facts.name}_post_mdm"
         self.t_orphans = f"{facts.name}_orphans"
@@ -87,7 +92,9 @@ class MdmCycle:
     def match(self, within_batch: bool = False) -> DataFrame:
         """Append newly found (pair, rule) rows to the ledger as pending.
 
-        In delta mode, ``within_batch`` also matches the pending records that met
+        A pair that was rejected isn't proposed again, whichever way round it is found:
+        after a merge, a record can meet the master of one that it was rejected for.  In
+        delta mode, ``within_batch`` also matches the pending records that met
         no master with each other, so that two copies of one new person merge.
         """
         records = self.store.read(self.t_records)
@@ -109,14 +116,12 @@ class MdmCycle:
                 found = found.unionByName(initial_matches(lonely, self.spec))
         start = 1
         if ledger is not None:
-            # A pair stays decided whichever way round it is found again: after a
-            # merge, a record can meet the master of one that it was rejected for.
-            known = ledger.select("matched_id_1", "matched_id_2", "rule_number")
-            turned = ledger.select(F.col("matched_id_2").alias("matched_id_1"), F.col("matched_id_1").alias("matched_id_2"), "rule_number")
-            found = found.join(
-                known.unionByName(turned), ["matched_id_1", "matched_id_2", "rule_number"], "left_anti"
-            )
+            rows = ["matched_id_1", "matched_id_2", "rule_number"]
+            found = found.join(ledger.select(*rows), rows, "left_anti")
             start = (ledger.agg(F.max("id")).first()[0] or 0) + 1
+        decisions = self.store.read(self.t_decisions)
+        if decisions is not None:
+            found = without_rejected(found, decisions)
         # Ledger ids only need to be unique: each write task numbers its own rows
         # above ``start`` (partition index in the high bits), with no extra pass.
         new_rows = found.select(
@@ -131,8 +136,12 @@ class MdmCycle:
 
     # -- review -------------------------------------------------------------
     def reject(self, decisions: DataFrame) -> DataFrame:
-        """Apply reviewers' rejections to the ledger; record each decision's outcome."""
+        """Apply reviewers' rejections to the ledger; record each decision's outcome, and
+        keep the decisions for later matching."""
         ledger = self.store.read(self.t_ledger)
+        kept = decisions.select("reference_id", "matched_id", "rule_number")
+        earlier = self.store.read(self.t_decisions)
+        self.store.write(self.t_decisions, (kept if earlier is None else earlier.unionByName(kept)).distinct())
         self.store.write(self.t_outcomes, decision_outcomes(ledger, decisions))
         return self.store.write(self.t_ledger, apply_rejections(ledger, decisions))
 
@@ -211,6 +220,19 @@ class MdmCycle:
         references = masters.select("master_id", F.col("reference_id").alias(name))
         return materialize(keys.join(references, "master_id").select("customer_id", name))
 
+    # -- history ------------------------------------------------------------
+    def keep_versions(self, valid_from: dt.date) -> None:
+        """Add the masters that are new or have gained records to the history, as valid
+        from this day on.  Earlier versions are never rewritten, and a repeated call adds
+        nothing."""
+        history = self.store.read(self.t_history)
+        changed = new_versions(self.store.read(self.t_masters), history, self.spec, valid_from)
+        self.store.append(self.t_history, changed)
+
+    def versions(self) -> DataFrame:
+        """Every version of every master, with the interval in which it was valid."""
+        return version_intervals(self.store.read(self.t_history))
+
     # -- relink -------------------------------------------------------------
     def relink(self) -> DataFrame:
         """Re-point every cleansed fact at one master, upsert them into the relinked
@@ -267,6 +289,16 @@ def upsert_into(store: TableStore, name: str, rows: DataFrame, key: str = "id")
     return store.write(name, upsert(store.read(name), rows, key))
 
 
+def import_months(staged: DataFrame) -> list[dt.date]:
+    """The first day of every month in which rows were imported, in order."""
+    month = F.trunc(F.to_date("created_date"), "month").alias("m")
+    return [r["m"] for r in staged.select(month).distinct().orderBy("m").collect()]
+
+
+def _month_end(month: dt.date):
+    return F.add_months(F.lit(month), 1).cast("timestamp_ntz")
+
+
 def monthly_cycles(
     spark: SparkSession, folder: str, store: TableStore | None = None, within_batch: bool = False
 ) -> DataFrame:
@@ -283,18 +315,10 @@ def monthly_cycles(
     customers = read_staging(spark, folder, CUSTOMER_MATCH.entity)
     sales = read_staging(spark, folder, SALES)
     decisions = read_table(spark, folder, "match_decisions")
-    months = [
-        r["m"]
-        for r in customers.select("created_date")
-        .unionByName(sales.select("created_date"))
-        .select(F.trunc(F.to_date("created_date"), "month").alias("m"))
-        .distinct()
-        .orderBy("m")
-        .collect()
-    ]
+    months = import_months(customers.select("created_date").unionByName(sales.select("created_date")))
     reports = []
     for month in months:
-        end = F.add_months(F.lit(month), 1).cast("timestamp_ntz")
+        end = _month_end(month)
         cycle.run(
             customers.where(F.col("created_date") < end),
             sales.where(F.col("created_date") < end),
@@ -327,6 +351,46 @@ def mdm_monthly_delta_runs(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_cycles(spark, folder)
 
 
+def monthly_history(spark: SparkSession, folder: str) -> MdmCycle:
+    """Match and merge customers once per import month, as ``monthly_cycles`` does, and
+    keep every version of the golden records.  Sales don't change them and are left out."""
+    cycle = MdmCycle(spark, TableStore.fresh(spark, "history"))
+    customers = read_staging(spark, folder, CUSTOMER_MATCH.entity)
+    decisions = read_table(spark, folder, "match_decisions")
+    for month in import_months(customers):
+        cycle.load(customers.where(F.col("created_date") < _month_end(month)))
+        cycle.match()
+        cycle.reject(decisions)
+        cycle.merge()
+        cycle.keep_versions(month)
+    return cycle
+
+
+def golden_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each golden customer, from the month that made it to the month
+    that changed it."""
+    return monthly_history(spark, folder).versions()
+
+
+def sales_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale of a golden customer with the customer's address, status and country as
+    they stood on the day of the sale, however late the sale was imported."""
+    cycle = monthly_history(spark, folder)
+    cycle.load(staged_facts=read_staging(spark, folder, SALES))
+    masters = cycle.store.read(cycle.t_masters)
+    keys = key_to_master(cycle.store.read(cycle.t_records), crosswalk(masters))
+    sales = relink_facts(cycle.store.read(cycle.t_facts), keys)
+    sale_date = F.coalesce("transaction_date", F.to_date("created_date")).alias("sale_date")
+    sales = sales.select("id", "customer_master_id", sale_date, "total_amount", "currency")
+    placed = facts_as_of(
+        sales, cycle.versions(), "customer_master_id", F.col("sale_date"), ("address", "account_status", "country")
+    )
+    return placed.select(
+        "id", "customer_master_id", "sale_date", "version", "predated",
+        "address", "account_status", "country", "total_amount", "currency",
+    )
+
+
 def _customer_cycle(spark: SparkSession, folder: str, label: str) -> MdmCycle:
     cycle = MdmCycle(spark, TableStore.fresh(spark, label))
     cycle.load(read_staging(spark, folder, CUSTOMER_MATCH.entity))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from goldmeld.operators.cleanse import (
 )
 from goldmeld.plans.config import PIVOT_YEAR
 from goldmeld.presets import CUSTOMER, PRODUCT, SALES, SUPPLIER
+from goldmeld.sources.landing import REGISTER, LandedFile, read_landing
 from goldmeld.sources.staging import read_staging
 from goldmeld.sources.store import TableStore
 from goldmeld.spec import EntitySpec
@@ -49,6 +52,13 @@ def load_entity(
             batch = batch if seen is None else batch.join(seen.select("id"), "id", "left_anti")
     else:
         batch = delta_rows(staged, high_water_marks(target))
+        seen = store.read(quarantine)
+        if seen is not None:
+            # Quarantined rows don't raise the marks, so they come again with every load.
+            # A corrected row has a newer stamp.
+            known = seen.select(F.col("id").alias("_id"), F.col("updated_date").alias("_updated"))
+            same = (F.col("id") == F.col("_id")) & F.col("updated_date").eqNullSafe(F.col("_updated"))
+            batch = batch.join(known, same, "left_anti")
     # Cleansed once and kept (spilling to disk if needed) for the id check and
     # both outputs; a lost block is recomputed from the staged files.
     flagged = cleanse(batch, entity).persist(StorageLevel.MEMORY_AND_DISK)
@@ -63,6 +73,35 @@ def load_entity(
     return store.last_segment(entity.name)
 
 
+def land_files(
+    store: TableStore, entity: EntitySpec, files: list[LandedFile], pivot_year: int = PIVOT_YEAR
+) -> DataFrame:
+    """Load newly landed CSV files, in landing order, into ``entity.name``.
+
+    Files that were taken before add nothing, and a file with another number of columns
+    is rejected as a whole; see ``goldmeld.sources.landing``.  Late files count, however
+    old their rows are.  Returns the register rows of these files.
+    """
+    rows, register = read_landing(store, entity, files)
+    if rows is not None:
+        load_entity(store, rows, entity, pivot_year, late_rows=True)
+    store.append(REGISTER, register)
+    return store.last_segment(REGISTER)
+
+
+def loaded_values(store: TableStore, entities: list[EntitySpec]) -> DataFrame:
+    """All loaded rows of several entities in one form: ``table_name, id, created_date``
+    and the business columns as text, in table order."""
+    parts = [
+        store.read(e.name).select(
+            F.lit(e.name).alias("table_name"), "id", "created_date",
+            F.array(*[F.col(c).cast("string") for c in e.columns]).alias("values"),
+        )
+        for e in entities
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _load_query(spark: SparkSession, folder: str, entity: EntitySpec) -> DataFrame:
     store = TableStore.fresh(spark, f"{entity.name}-load")
     load_entity(store, read_staging(spark, folder, entity), entity)
@@ -98,8 +137,6 @@ def loaded_rows(staged: DataFrame, entity: EntitySpec, pivot_year: int = PIVOT_Y
 
 def marks_report(targets: dict[str, DataFrame]) -> DataFrame:
     """High-water marks of several cleansed tables: ``table_name, max_created, max_updated``."""
-    from functools import reduce
-
     from goldmeld.operators.cleanse import marks_frame
 
     parts = [marks_frame(df).select(F.lit(name).alias("table_name"), "*") for name, df in targets.items()]
