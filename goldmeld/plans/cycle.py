@@ -185,10 +185,13 @@ class MdmCycle:
 
     def _write_masters(self, merged: DataFrame) -> DataFrame:
         """Replace the masters; a ``reference_id`` that two of them share fails the merge."""
-        shared = merged.groupBy("reference_id").count().where("count > 1").limit(1).collect()
-        if shared:
-            raise ValueError(f"several masters have reference_id {shared[0]['reference_id']}")
-        return self.store.write(self.t_masters, merged.drop("_changed"))
+
+        def check(written: DataFrame) -> None:
+            shared = written.groupBy("reference_id").count().where("count > 1").limit(1).collect()
+            if shared:
+                raise ValueError(f"several masters have reference_id {shared[0]['reference_id']}")
+
+        return self.store.write(self.t_masters, merged.drop("_changed"), check)
 
     def unmerge(self, decisions: DataFrame) -> DataFrame:
         """Apply rejections that arrive after the merge and undo what they forbid.

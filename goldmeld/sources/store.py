@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -67,9 +68,11 @@ class TableStore:
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
-    def _commit(self, name: str, df: DataFrame, op: str) -> str:
+    def _commit(self, name: str, df: DataFrame, op: str, check: Callable[[DataFrame], None] | None = None) -> str:
         path = f"{self.root}/{name}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
+        if check:
+            check(self.spark.read.schema(df.schema).parquet(path))
         record = self.spark.range(1).select(
             F.lit(name).alias("table"),
             F.lit(path).alias("path"),
@@ -81,9 +84,10 @@ class TableStore:
         self._empty = False
         return path
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace ``name`` with ``df`` atomically and return the new version."""
-        path = self._commit(name, df, "replace")
+    def write(self, name: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Replace ``name`` with ``df`` atomically and return the new version.  ``check`` gets
+        the written rows and raises an error if they must not become the table."""
+        path = self._commit(name, df, "replace", check)
         self._segments[name] = [path]
         return self.read(name)
 

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from goldmeld.operators.history import facts_as_of
 from goldmeld.plans.cycle import MdmCycle
 from goldmeld.presets import CUSTOMER, SALES
 from goldmeld.sources.staging import read_staging, read_table, staging_schema
@@ -173,3 +174,65 @@ def test_late_rejections_end_where_early_ones_do(spark, data_dir, tmp_path):
     }
     assert len(moved) > 0
     assert _snapshot(late.store, late) == _snapshot(early.store, early)
+
+
+def test_rows_are_quarantined_once(spark, tmp_path):
+    """The newest row breaks a constraint, so it stays above the marks of loaded rows."""
+    rows = _customers(spark, [(1, "Ann", "Lee", None, None, 2), (2, "Bo" * 100, "Ray", None, None, 9)])
+    store = TableStore(spark, str(tmp_path / "tables"))
+    cycle = MdmCycle(spark, store)
+    for _ in range(3):
+        cycle.load(rows)
+    assert [r["id"] for r in store.read("customer_quarantine").collect()] == [2]
+    corrected = _customers(spark, [(2, "Bo", "Ray", None, None, 10)])
+    cycle.load(corrected)
+    assert sorted(r["id"] for r in store.read("customer").collect()) == [1, 2]
+
+
+def _partly_merged(spark, path, people, decisions):
+    """Merge anchor 2 alone, match again, merge the rest: the groups of records."""
+    cycle = MdmCycle(spark, TableStore(spark, str(path)))
+    cycle.load(people)
+    cycle.match()
+    cycle.reject(spark.createDataFrame(decisions, "reference_id long, matched_id long, rule_number int"))
+    cycle.merge(anchors=spark.createDataFrame([(2,)], "anchor long"), with_singletons=False)
+    cycle.match()
+    return sorted(r["merged_ids"] for r in cycle.merge().collect())
+
+
+def test_partial_merge_keeps_approved_matches_and_rejections(spark, tmp_path):
+    # Made-up people: 1 and 2 share names and e-mail, 2 and 3 last name and birth date, and
+    # the phone number that 3 brings into the golden record of 2 is that of 1.
+    people = _customers(spark, [(1, "Ann", "Lee", "a@x.org", None, 2), (2, "Ann", "Lee", "a@x.org", "1/2/80", 2), (3, None, "Lee", None, "1/2/80", 2)])
+    people = people.withColumn("phone_number", F.when(F.col("id") != 2, F.lit("+14155550100")))
+    assert _partly_merged(spark, tmp_path / "a", people, []) == [[1, 2, 3]]
+    assert _partly_merged(spark, tmp_path / "b", people, [(1, 2, None)]) == [[1], [2, 3]]
+
+
+def test_versions_of_golden_records_over_two_months(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"))
+    cycle = MdmCycle(spark, store)
+    first = [(1, "Ann", "Lee", "a@x.org", None, 2), (2, "Bo", "Ray", "b@x.org", None, 2)]
+    second = [(3, "Ann", "Lee", "a@x.org", "1/2/80", 20), (4, "Cy", "Fox", None, None, 20)]
+    for rows, month in ((first, dt.date(2024, 1, 1)), (second, dt.date(2024, 2, 1)), ([], dt.date(2024, 3, 1))):
+        if rows:
+            cycle.load(_customers(spark, rows))
+        cycle.match()
+        cycle.merge()
+        cycle.keep_versions(month)
+    january, february = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    versions = cycle.versions()
+    assert sorted((r["master_id"], r["version"], r["valid_from"], r["valid_to"], r["merged_ids"], r["date_of_birth"]) for r in versions.collect()) == [
+        (1, 1, january, february, [1], None),
+        (1, 2, february, None, [1, 3], dt.date(1980, 1, 2)),
+        (2, 1, january, None, [2], None),
+        (3, 1, february, None, [4], None),
+    ]
+    facts = spark.createDataFrame(
+        [(1, 1, dt.date(2023, 5, 5)), (2, 1, dt.date(2024, 1, 31)), (3, 1, february), (4, 3, january), (5, 9, january)],
+        "id long, m long, day date",
+    )
+    placed = facts_as_of(facts, versions, "m", F.col("day"), ("date_of_birth",))
+    assert sorted((r["id"], r["version"], r["predated"], r["date_of_birth"]) for r in placed.collect()) == [
+        (1, 1, True, None), (2, 1, False, None), (3, 2, False, dt.date(1980, 1, 2)), (4, 1, True, None),
+    ]
