@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import threading
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,6 +31,9 @@ from tokenizers import Tokenizer
 
 # Words a worker remembers; about 80 MB.
 CACHED_WORDS = 500_000
+# Seconds without a text after which a worker forgets them, so that later tasks of other
+# kinds have the memory.
+IDLE_SECONDS = 2.0
 # Characters of text that are encoded together, unless one text has more.
 RUN_CHARS = 1 << 21
 _BLANKS_IN_A_ROW = re.compile(r"\s \s")
@@ -68,6 +72,13 @@ class TextEncoder:
         self.starts_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(_BLANK)]] = True
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.lock = threading.Lock()
+        self.timer: threading.Timer | None = None
+
+    def _forget(self) -> None:
+        with self.lock:
+            self.known, self.older = {}, {}
+        pa.default_memory_pool().release_unused()
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -119,12 +130,15 @@ class TextEncoder:
             self.by_word and not (any(s in text for s in self.special) or _BLANKS_IN_A_ROW.search(text))
             for text in texts
         ]
-        by_word = iter(self._by_word([text for text, c in zip(texts, cut) if c]) if any(cut) else ())
+        with self.lock:
+            by_word = iter(self._by_word([text for text, c in zip(texts, cut) if c]) if any(cut) else ())
         return (next(by_word) if c else self._whole(text) for text, c in zip(texts, cut))
 
     def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers.  Texts are taken
         together up to ``RUN_CHARS``, so that a word is looked up once for all of them."""
+        if self.timer:
+            self.timer.cancel()
         run, chars = [], 0
         for text in texts:
             run.append(text.as_py())
@@ -133,6 +147,9 @@ class TextEncoder:
                 yield from self._encode_run(run)
                 run, chars = [], 0
         yield from self._encode_run(run)
+        self.timer = threading.Timer(IDLE_SECONDS, self._forget)
+        self.timer.daemon = True
+        self.timer.start()
 
 
 @lru_cache(maxsize=4)
