@@ -71,10 +71,12 @@ def staged(df: DataFrame, label: str) -> DataFrame:
 
 def small(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``, so that a worker holds few texts and
-    results as Python objects at once."""
+    results as Python objects at once.  Afterwards the worker, which waits for its next
+    task, gives back what Arrow keeps for later batches."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def rewrite_texts(

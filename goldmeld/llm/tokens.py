@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 
 # Words a worker remembers; about 80 MB.
 CACHED_WORDS = 500_000
-# Seconds without a text after which a worker forgets them, so that later tasks of other
+# Seconds without a text after which a worker drops them and the tokenizer, so that later tasks of other
 # kinds have the memory.
 IDLE_SECONDS = 2.0
 # Characters of text that are encoded together, unless one text has more.
@@ -78,6 +78,9 @@ class TextEncoder:
     def _forget(self) -> None:
         with self.lock:
             self.known, self.older = {}, {}
+        # The next task that encodes texts loads the tokenizer again.
+        text_encoder.cache_clear()
+        load_tokenizer.cache_clear()
         pa.default_memory_pool().release_unused()
 
     def _whole(self, text: str) -> bytes:
