@@ -34,13 +34,16 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict for every document, with its source as the host."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    return quality_verdicts(docs, keep_text=False)
+    verdicts = quality_verdicts(docs, keep_text=False)
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return verdicts.select(*first, *[c for c in verdicts.columns if c not in first])
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document piece in training sequences of 1024 tokens."""
     packed = pack_documents(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
-    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    digest = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", digest, "sequence_id", "offset")
 
 
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
