@@ -40,8 +40,11 @@ def key_to_master(records: DataFrame, xwalk: DataFrame, key: str = "customer_id"
     )
 
 
-def relink_facts(facts: DataFrame, keys: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Facts whose key reaches a master, carrying that master as ``customer_master_id``.
+def relink_facts(
+    facts: DataFrame, keys: DataFrame, key: str = "customer_id", carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """Facts whose key reaches a master, carrying that master as ``customer_master_id``,
+    and the ``carried`` columns of ``keys``.
 
     Facts with a NULL or unknown key are dropped; amounts and all other columns
     are kept as they are.  ``keys`` has one row per key, so a hot customer key only
@@ -49,9 +52,21 @@ def relink_facts(facts: DataFrame, keys: DataFrame, key: str = "customer_id") ->
     broadcast only when its measured size is under the broadcast threshold.
     """
     reached = keys.where(F.col("master_id").isNotNull()).select(
-        key, F.col("master_id").alias("customer_master_id")
+        key, F.col("master_id").alias("customer_master_id"), *[c for c in carried if c != key]
+    )
+    return facts.join(reached, key).select(*RELINKED_COLUMNS, *carried)
+
+
+def moved_keys(before: DataFrame, now: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Keys that reach another master now than in an earlier key table, or reach one for
+    the first time: the key, ``master_id`` and ``old_master_id``."""
+    earlier = before.select(key, F.col("master_id").alias("old_master_id"))
+    return (
+        now.where(F.col("master_id").isNotNull())
+        .join(earlier, key, "left")
+        .where(~F.col("master_id").eqNullSafe(F.col("old_master_id")))
+        .select(key, "master_id", "old_master_id")
     )
-    return facts.join(reached, key).select(*RELINKED_COLUMNS)
 
 
 def current_versions(facts: DataFrame, keys: DataFrame, key: str = "customer_id") -> DataFrame:

@@ -12,13 +12,21 @@ touches pending matches.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldmeld.operators.history import facts_as_of, new_versions, version_intervals
 from goldmeld.operators.match import delta_matches, initial_matches, match_key_sizes
-from goldmeld.operators.relink import key_to_master, orphan_facts, relink_facts, upsert
+from goldmeld.operators.relink import (
+    RELINKED_COLUMNS,
+    key_to_master,
+    moved_keys,
+    orphan_facts,
+    relink_facts,
+    upsert,
+)
 from goldmeld.operators.review import apply_rejections, decision_outcomes, without_rejected
 from goldmeld.operators.survive import (
     MERGED,
@@ -70,6 +78,9 @@ class MdmCycle:
         self.t_facts = facts.name
         self.t_relinked = f"{facts.name}_post_mdm"
         self.t_orphans = f"{facts.name}_orphans"
+        self.t_keys = f"{facts.name}_linked_keys"
+        self.t_linked = f"{facts.name}_linked_loads"
+        self.t_changes = f"{facts.name}_relink_changes"
 
     # -- load ---------------------------------------------------------------
     def load(
@@ -82,7 +93,7 @@ class MdmCycle:
         if staged_records is not None:
             load_entity(self.store, staged_records, self.spec.entity, self.pivot_year, late_rows)
         if staged_facts is not None:
-            load_entity(self.store, staged_facts, self.facts, self.pivot_year, late_rows)
+            load_entity(self.store, staged_facts, self.facts, self.pivot_year, late_rows, "customer_id")
 
     # -- match --------------------------------------------------------------
     def is_initial(self) -> bool:
@@ -238,17 +249,57 @@ class MdmCycle:
 
     # -- relink -------------------------------------------------------------
     def relink(self) -> DataFrame:
-        """Re-point every cleansed fact at one master, upsert them into the relinked
-        table, record orphans and mark relinked facts complete."""
-        facts = self.store.read(self.t_facts)
-        records = self.store.read(self.t_records)
-        masters = self.store.read(self.t_masters)
-        keys = materialize(key_to_master(records, crosswalk(masters)))
-        relinked = relink_facts(facts, keys)
-        target = self.store.write(self.t_relinked, upsert(self.store.read(self.t_relinked), relinked))
-        self.store.write(self.t_orphans, orphan_facts(facts, keys))
-        self.store.write(self.t_facts, mark_complete(facts, target.select("id")))
-        return target
+        """Point the facts at their masters and return the relinked table.
+
+        Only two kinds of facts are joined: those loaded since the last relinking, and
+        those whose customer key reaches another master than it did then.  Facts and
+        relinked facts lie in parts by customer key, so parts without a moved key are
+        neither read nor written.  What changed is appended to the change table, and
+        facts that reach no master wait among the orphans.  All tables change together.
+        """
+        store, key = self.store, "customer_id"
+        masters = store.read(self.t_masters)
+        before, seen = store.read(self.t_keys), store.read(self.t_linked)
+        known = set() if seen is None else {r["path"] for r in seen.collect()}
+        loads = store.segments(self.t_facts)
+        new = store.read_segments(self.t_facts, [path for path in loads if path not in known])
+        with store.together():
+            keys = store.write(self.t_keys, key_to_master(store.read(self.t_records), crosswalk(masters)))
+            first, changes = [], []
+            if before is not None:
+                moved = materialize(moved_keys(before, keys))
+                parts = [r[0] for r in moved.select(store.part_of(key)).distinct().collect()]
+                older = store.read_segments(self.t_facts, [path for path in loads if path in known], parts)
+                if older is not None:
+                    found = materialize(relink_facts(older, moved, key, (key, "old_master_id")))
+                    first.append(found.where("old_master_id IS NULL").drop("old_master_id"))
+                    changes.append(found.where("old_master_id IS NOT NULL"))
+                    self._move(changes[0])
+            if new is not None:
+                first.append(relink_facts(new, keys, key, (key,)))
+            if first:
+                store.append(self.t_relinked, reduce(DataFrame.unionByName, first), key)
+                changes.append(store.last_segment(self.t_relinked).withColumn("old_master_id", F.lit(None).cast("long")))
+                columns = ["id", "old_master_id", F.col("customer_master_id").alias("new_master_id"), "total_amount"]
+                store.append(self.t_changes, reduce(DataFrame.unionByName, changes).select(*columns))
+            waiting = [rows.select("id", key) for rows in (store.read(self.t_orphans), new) if rows is not None]
+            if waiting:
+                store.write(self.t_orphans, orphan_facts(reduce(DataFrame.unionByName, waiting), keys))
+            if new is not None:
+                store.write(self.t_linked, self.spark.createDataFrame([(path,) for path in loads], "path string"))
+        return store.read(self.t_relinked).select(*RELINKED_COLUMNS)
+
+    def _move(self, facts: DataFrame) -> None:
+        """Upsert facts that reach another master than before into their parts."""
+        store, key = self.store, "customer_id"
+        parts = [r[0] for r in facts.select(store.part_of(key)).distinct().collect()]
+        if parts:
+            target = store.read(self.t_relinked, parts)
+            store.replace_parts(self.t_relinked, upsert(target, facts.select(*target.columns)), key)
+
+    def loaded_facts(self) -> DataFrame:
+        """All loaded facts; ``mdm_complete`` tells which ones are relinked."""
+        return mark_complete(self.store.read(self.t_facts), self.store.read(self.t_relinked).select("id"))
 
     # -- whole cycle --------------------------------------------------------
     def run(
@@ -354,6 +405,25 @@ def mdm_monthly_delta_runs(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_cycles(spark, folder)
 
 
+def relinked_sales_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each monthly cycle changes in the relinked sales: sales that reach a golden
+    customer for the first time or another one than after the cycle before.
+
+    Copies elsewhere stay current by taking each sale's latest row.  A sale whose customer
+    is imported later appears in that later month.
+    """
+    cycle = MdmCycle(spark, TableStore.fresh(spark, "change-feed"))
+    customers = read_staging(spark, folder, CUSTOMER_MATCH.entity)
+    sales = read_staging(spark, folder, SALES)
+    decisions = read_table(spark, folder, "match_decisions")
+    feed = []
+    for month in import_months(customers.select("created_date").unionByName(sales.select("created_date"))):
+        end = _month_end(month)
+        cycle.run(customers.where(F.col("created_date") < end), sales.where(F.col("created_date") < end), decisions)
+        feed.append(cycle.store.last_segment(cycle.t_changes).select(F.lit(month).alias("cycle_month"), "*"))
+    return reduce(DataFrame.unionByName, feed)
+
+
 def monthly_history(spark: SparkSession, folder: str) -> MdmCycle:
     """Match and merge customers once per import month, as ``monthly_cycles`` does, and
     keep every version of the golden records.  Sales don't change them and are left out."""

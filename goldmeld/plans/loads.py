@@ -30,6 +30,7 @@ def load_entity(
     entity: EntitySpec,
     pivot_year: int = PIVOT_YEAR,
     late_rows: bool = False,
+    part_by: str | None = None,
 ) -> DataFrame:
     """Load new staged rows into ``entity.name``.
 
@@ -42,7 +43,8 @@ def load_entity(
     or a value over its limit go to ``<entity>_quarantine`` with the constraints
     they break; the rest are appended with ``mdm_complete = false``.  A repeated
     id, inside the batch or against the target, fails the load before anything is
-    written.  Returns the rows appended by this load.
+    written.  ``part_by`` lays the table out in parts by that column.  Returns the rows
+    appended by this load.
     """
     target = store.read(entity.name)
     quarantine = f"{entity.name}_quarantine"
@@ -67,7 +69,7 @@ def load_entity(
         loadable, quarantined = split_quarantine(flagged, entity)
         loaded = conform(loadable, entity, pivot_year).withColumn("mdm_complete", F.lit(False))
         store.append(quarantine, quarantined)
-        store.append(entity.name, loaded)
+        store.append(entity.name, loaded, part_by)
     finally:
         flagged.unpersist()
     return store.last_segment(entity.name)

@@ -6,18 +6,23 @@ commit) records which folders make up the table: the last replacement plus every
 append after it.  Readers resolve a table through the log, so they never see a
 half-written folder, and a failed write leaves the previous version in force.
 Writers in the same process remember what they committed and skip the log.
+
+A table can be laid out in parts by the hash of a key, so that a job that changes few
+keys reads and replaces only their parts.  Writes made inside ``together`` take effect
+at once or not at all.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.types import StructType
 
 _LOG = "table string, path string, op string, committed_ns bigint"
 
@@ -49,12 +54,31 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_PART = "/_part="
+
+
+def _replace(segments: list[str], path: str, op: str) -> list[str]:
+    """The folders of a table after a commit."""
+    if op == "replace":
+        return [path]
+    if op == "replace part":
+        part = path.rpartition(_PART)[2]
+        segments = [s for s in segments if s.rpartition(_PART)[2] != part]
+    return [*segments, path]
+
+
 class TableStore:
-    """Named, versioned Parquet tables under ``root``."""
+    """Named, versioned Parquet tables under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, empty: bool = False):
+    ``parts`` is the number of parts of tables that are laid out by a key; it must stay
+    the same for the life of a folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, empty: bool = False, parts: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.parts = parts
+        self._held: list[tuple[str, str, str]] | None = None
         self._segments: dict[str, list[str]] = {}
         self._schemas: dict = {}
         self._empty = empty
@@ -68,39 +92,93 @@ class TableStore:
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
-    def _commit(self, name: str, df: DataFrame, op: str, check: Callable[[DataFrame], None] | None = None) -> str:
+    def part_of(self, key: str) -> Column:
+        """The part that holds the rows of a key; NULL has one too."""
+        return F.pmod(F.xxhash64(key), F.lit(self.parts)).cast("int")
+
+    def _save(self, name: str, df: DataFrame, part_by: str | None) -> list[str]:
+        """Write ``df`` to a new folder; return it, or its folders by part."""
         path = f"{self.root}/{name}/v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
-        if check:
-            check(self.spark.read.schema(df.schema).parquet(path))
-        record = self.spark.range(1).select(
-            F.lit(name).alias("table"),
-            F.lit(path).alias("path"),
-            F.lit(op).alias("op"),
-            F.lit(time.time_ns()).cast("long").alias("committed_ns"),
-        )
-        record.write.mode("append").parquet(self._log)
-        self._schemas[name] = df.schema
+        if part_by is None:
+            df.write.mode("errorifexists").parquet(path)
+            return [path]
+        # Large parts are written by several tasks, small ones share a task.
+        rows = df.withColumn("_part", self.part_of(part_by)).hint("rebalance", "_part")
+        rows.write.mode("errorifexists").partitionBy("_part").parquet(path)
+        files = self.spark.read.schema(rows.schema).parquet(path).inputFiles()
+        found = {int(f.rpartition(_PART)[2].partition("/")[0]) for f in files if _PART in f}
+        # Without rows there are no parts; an empty file keeps the schema.
+        return [f"{path}{_PART}{part}" for part in sorted(found)] or self._save(name, df.limit(0), None)
+
+    def _commit(self, name: str, paths: list[str], op: str, schema: StructType) -> None:
+        segments = self.segments(name)
+        for path in paths:
+            segments = _replace(segments, path, op)
+        records = [(name, path, op) for path in paths]
+        if self._held is None:
+            self._log_all(records)
+        else:
+            self._held += records
+        self._segments[name] = segments
+        self._schemas[name] = schema
+
+    def _log_all(self, records: list[tuple[str, str, str]]) -> None:
+        """Add commits to the log as one file, in their order."""
+        if not records:
+            return
+        now = time.time_ns()
+        rows = [
+            F.struct(
+                F.lit(name).alias("table"), F.lit(path).alias("path"), F.lit(op).alias("op"),
+                F.lit(now + i).cast("long").alias("committed_ns"),
+            )
+            for i, (name, path, op) in enumerate(records)
+        ]
+        self.spark.range(1).select(F.inline(F.array(*rows))).write.mode("append").parquet(self._log)
         self._empty = False
-        return path
 
-    def write(self, name: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Commit all writes of the block at its end, or none of them if it fails."""
+        before, self._held = (dict(self._segments), dict(self._schemas)), []
+        try:
+            yield
+            self._log_all(self._held)
+        except BaseException:
+            self._segments, self._schemas = before
+            raise
+        finally:
+            self._held = None
+
+    def write(
+        self, name: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
         """Replace ``name`` with ``df`` atomically and return the new version.  ``check`` gets
         the written rows and raises an error if they must not become the table."""
-        path = self._commit(name, df, "replace", check)
-        self._segments[name] = [path]
+        paths = self._save(name, df, None)
+        if check:
+            check(self.spark.read.schema(df.schema).parquet(*paths))
+        self._commit(name, paths, "replace", df.schema)
         return self.read(name)
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add the rows of ``df`` to ``name`` as a new segment; return the whole table."""
-        segments = self.segments(name)
-        path = self._commit(name, df, "append")
-        self._segments[name] = segments + [path]
+    def append(self, name: str, df: DataFrame, part_by: str | None = None) -> DataFrame:
+        """Add the rows of ``df`` to ``name``, in parts by the column ``part_by`` if given;
+        return the whole table."""
+        self._commit(name, self._save(name, df, part_by), "append", df.schema)
+        return self.read(name)
+
+    def replace_parts(self, name: str, df: DataFrame, part_by: str) -> DataFrame:
+        """Replace those parts of ``name`` that ``df`` has rows of; return the whole table.
+        All of the table must have been written in parts."""
+        paths = [path for path in self._save(name, df, part_by) if _PART in path]
+        self._commit(name, paths, "replace part", df.schema)
         return self.read(name)
 
     def last_segment(self, name: str) -> DataFrame:
         """The rows added by the latest write or append of ``name``."""
-        return self._reader(name).parquet(self.segments(name)[-1])
+        segments = self.segments(name)
+        last = segments[-1].partition(_PART)[0]
+        return self._reader(name).parquet(*[s for s in segments if s.partition(_PART)[0] == last])
 
     def segments(self, name: str) -> list[str]:
         """Folders that currently make up ``name`` (empty if it was never written)."""
@@ -114,25 +192,25 @@ class TableStore:
             if error.getCondition() == "PATH_NOT_FOUND":
                 return []
             raise
-        last_replace = F.max(F.when(F.col("op") == "replace", F.col("committed_ns"))).over(
-            Window.partitionBy("table")
-        )
-        rows = (
-            log.withColumn("since", F.coalesce(last_replace, F.lit(0)))
-            .where(F.col("committed_ns") >= F.col("since"))
-            .orderBy("committed_ns")
-            .select("path")
-            .collect()
-        )
-        self._segments[name] = [r["path"] for r in rows]
-        return list(self._segments[name])
-
-    def read(self, name: str) -> DataFrame | None:
-        """The current contents of ``name``, or None if it was never written."""
-        segments = self.segments(name)
-        if not segments:
-            return None
-        return self._reader(name).parquet(*segments)
+        segments = []
+        for row in log.orderBy("committed_ns").select("path", "op").collect():
+            segments = _replace(segments, row["path"], row["op"])
+        self._segments[name] = segments
+        return list(segments)
+
+    def read(self, name: str, parts: Iterable[int] | None = None) -> DataFrame | None:
+        """The current contents of ``name``, or None if it was never written.  With
+        ``parts``, folders of other parts are left out."""
+        return self.read_segments(name, self.segments(name), parts)
+
+    def read_segments(
+        self, name: str, segments: list[str], parts: Iterable[int] | None = None
+    ) -> DataFrame | None:
+        """The rows of some folders of ``name``, or None if there are none."""
+        if parts is not None:
+            wanted = {f"{part}" for part in parts}
+            segments = [s for s in segments if _PART not in s or s.rpartition(_PART)[2] in wanted]
+        return self._reader(name).parquet(*segments) if segments else None
 
     def _reader(self, name: str):
         schema = self._schemas.get(name)

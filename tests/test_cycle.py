@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from goldmeld.operators.history import facts_as_of
+from goldmeld.operators.relink import key_to_master, orphan_facts, relink_facts
+from goldmeld.operators.survive import crosswalk
 from goldmeld.plans.cycle import MdmCycle
 from goldmeld.presets import CUSTOMER, SALES
 from goldmeld.sources.staging import read_staging, read_table, staging_schema
@@ -236,3 +238,74 @@ def test_versions_of_golden_records_over_two_months(spark, tmp_path):
     assert sorted((r["id"], r["version"], r["predated"], r["date_of_birth"]) for r in placed.collect()) == [
         (1, 1, True, None), (2, 1, False, None), (3, 2, False, dt.date(1980, 1, 2)), (4, 1, True, None),
     ]
+
+
+def _sales(spark, rows):
+    """Staged sales made up for a test: id, customer key, import day."""
+    fields = {f.name: f for f in staging_schema(SALES).fields}
+    data = [
+        {**dict.fromkeys(fields), "id": i, "transaction_id": f"t{i}", "customer_id": key, "total_amount": f"{i}.50",
+         "created_date": dt.datetime(2024, 1, day), "updated_date": dt.datetime(2024, 1, day)}
+        for i, key, day in rows
+    ]
+    return spark.createDataFrame([tuple(r[c] for c in fields) for r in data], staging_schema(SALES))
+
+
+def test_relinking_reads_only_new_and_moved_sales_and_equals_full_relinking(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"), parts=64)
+    cycle = MdmCycle(spark, store)
+
+    def changes():
+        rows = store.last_segment(cycle.t_changes).collect()
+        return sorted((r["id"], r["old_master_id"], r["new_master_id"]) for r in rows)
+
+    def check():
+        keys = key_to_master(store.read(cycle.t_records), crosswalk(store.read(cycle.t_masters)))
+        full = relink_facts(store.read(cycle.t_facts), keys)
+        relinked = cycle.relink()
+        assert sorted(map(tuple, relinked.collect())) == sorted(map(tuple, full.collect()))
+        orphans = orphan_facts(store.read(cycle.t_facts), keys)
+        assert sorted(map(tuple, store.read(cycle.t_orphans).collect())) == sorted(map(tuple, orphans.collect()))
+        done = {r["id"] for r in cycle.loaded_facts().where("mdm_complete").collect()}
+        assert done == {r["id"] for r in full.collect()}
+
+    cycle.load(_customers(spark, [(1, "Ann", "Lee", "a@x.org", None, 2), (2, "Bo", "Ray", "b@x.org", None, 2)]),
+               _sales(spark, [(1, "k1", 2), (2, "k2", 2), (3, "k3", 2), (4, None, 2), (5, "K1", 2)]))
+    cycle.match()
+    cycle.merge()
+    check()
+    assert changes() == [(1, None, 1), (2, None, 2)]
+    before = set(store.segments(cycle.t_relinked))
+    # Record 3 brings the customer of sale 3; record 4 has the key of record 1 but is
+    # another person, so sale 1 moves to the newer golden customer.
+    later = _customers(spark, [(3, "Cy", "Fox", None, None, 9), (4, "Di", "Orr", None, None, 9)])
+    later = later.withColumn("customer_id", F.when(F.col("id") == 4, F.lit("k1")).otherwise(F.col("customer_id")))
+    cycle.load(later, _sales(spark, [(6, "k2", 9)]))
+    cycle.match()
+    cycle.merge()
+    check()
+    assert changes() == [(1, 1, 4), (3, None, 3), (6, None, 2)]
+    # The part of k2 stays as it was written.
+    assert len(before & set(store.segments(cycle.t_relinked))) == 1
+    # Another session finds the same state.
+    reopened = TableStore(spark, str(tmp_path / "tables"), parts=64)
+    assert reopened.segments(cycle.t_relinked) == store.segments(cycle.t_relinked)
+    n_changes = store.read(cycle.t_changes).count()
+    MdmCycle(spark, reopened).relink()
+    assert reopened.read(cycle.t_changes).count() == n_changes
+
+
+def test_writes_made_together_fail_together(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"))
+    store.write("a", spark.range(2))
+    with pytest.raises(ZeroDivisionError), store.together():
+        store.write("a", spark.range(5))
+        store.append("b", spark.range(5), "id")
+        1 / 0
+    for s in (store, TableStore(spark, str(tmp_path / "tables"))):
+        assert s.read("a").count() == 2
+        assert s.read("b") is None
+    with store.together():
+        store.append("b", spark.range(0), "id")
+        store.append("b", spark.range(100), "id")
+    assert TableStore(spark, str(tmp_path / "tables")).read("b").count() == 100
