@@ -44,7 +44,7 @@ def staged_stream(spark: SparkSession, source: str, entity: EntitySpec, files_pe
     return reader.option("pathGlobFilter", f"{entity.staging_table}*.parquet").parquet(source)
 
 
-def _run_until_drained(stream, checkpoint: str) -> None:
+def run_until_drained(stream, checkpoint: str) -> None:
     query = stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -62,7 +62,7 @@ def latest_per_key(table_root: str, spark: SparkSession, keys: list[str]) -> Dat
     return rows.withColumn("_r", latest).where(F.col("_r") == 1).drop("_r", "batch_id")
 
 
-def _workspace(spark: SparkSession, label: str) -> str:
+def workspace(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/goldmeld-{label}-{uuid.uuid4().hex[:12]}"
 
 
@@ -84,7 +84,7 @@ def relink_stream(
         _write_batch(orphan_facts(sales, keys), orphans_root, batch_id)
 
     stream = staged_stream(spark, sales_source, SALES, files_per_batch).writeStream.foreachBatch(per_batch)
-    _run_until_drained(stream, f"{root}/_checkpoint")
+    run_until_drained(stream, f"{root}/_checkpoint")
     return latest_per_key(relinked_root, spark, ["id"])
 
 
@@ -96,7 +96,7 @@ def _fixed_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_sales_relink(spark: SparkSession, folder: str) -> DataFrame:
     """Staged sales relinked as a stream against the current golden records."""
-    return relink_stream(spark, folder, _fixed_keys(spark, folder), _workspace(spark, "relink-stream"))
+    return relink_stream(spark, folder, _fixed_keys(spark, folder), workspace(spark, "relink-stream"))
 
 
 def daily_revenue_stream(
@@ -119,7 +119,7 @@ def daily_revenue_stream(
         _write_batch(batch, out_root, batch_id)
 
     stream = totals.writeStream.outputMode("update").foreachBatch(per_batch)
-    _run_until_drained(stream, f"{root}/_checkpoint")
+    run_until_drained(stream, f"{root}/_checkpoint")
     return latest_per_key(out_root, spark, ["customer_master_id", "transaction_date"]).select(
         "customer_master_id",
         "transaction_date",
@@ -130,7 +130,7 @@ def daily_revenue_stream(
 
 def streaming_daily_revenue_per_master(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue per golden customer maintained from the sales stream."""
-    return daily_revenue_stream(spark, folder, _fixed_keys(spark, folder), _workspace(spark, "revenue-stream"))
+    return daily_revenue_stream(spark, folder, _fixed_keys(spark, folder), workspace(spark, "revenue-stream"))
 
 
 def import_quality_stream(
@@ -152,13 +152,27 @@ def import_quality_stream(
         _write_batch(batch, out_root, batch_id)
 
     stream = counts.writeStream.outputMode("update").foreachBatch(per_batch)
-    _run_until_drained(stream, f"{root}/_checkpoint")
+    run_until_drained(stream, f"{root}/_checkpoint")
     return latest_per_key(out_root, spark, ["import_day"])
 
 
 def streaming_import_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid contact data per import day as staged customers stream in."""
-    return import_quality_stream(spark, folder, _workspace(spark, "quality-stream"))
+    return import_quality_stream(spark, folder, workspace(spark, "quality-stream"))
+
+
+def both_streams(spark: SparkSession, customer_source: str, sales_source: str, files_per_batch: int = 1) -> DataFrame:
+    """Staged customers and sales as one stream, each row tagged with its entity."""
+    customers, sales = (
+        staged_stream(spark, source, entity, files_per_batch).withColumn("_entity", F.lit(entity.name))
+        for source, entity in ((customer_source, CUSTOMER), (sales_source, SALES))
+    )
+    return customers.unionByName(sales, allowMissingColumns=True)
+
+
+def rows_of(batch: DataFrame, entity: EntitySpec) -> DataFrame:
+    """The staged rows of one entity in a micro-batch of ``both_streams``."""
+    return batch.where(F.col("_entity") == entity.name).select(*staging_schema(entity).fieldNames())
 
 
 def cycle_stream(
@@ -179,21 +193,13 @@ def cycle_stream(
     replayed ones don't; matching appends only new (pair, rule) rows, and relinking
     upserts, so a replayed batch changes nothing.
     """
-    customers = staged_stream(spark, customer_source, CUSTOMER, files_per_batch).withColumn(
-        "_entity", F.lit("customer")
-    )
-    sales = staged_stream(spark, sales_source, SALES, files_per_batch).withColumn("_entity", F.lit("sales"))
-    both = customers.unionByName(sales, allowMissingColumns=True)
+    both = both_streams(spark, customer_source, sales_source, files_per_batch)
     cycle = MdmCycle(spark, store)
-    customer_cols = staging_schema(CUSTOMER).fieldNames()
-    sales_cols = staging_schema(SALES).fieldNames()
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            staged_customers = batch.where(F.col("_entity") == "customer").select(*customer_cols)
-            staged_sales = batch.where(F.col("_entity") == "sales").select(*sales_cols)
-            cycle.load(staged_customers, staged_sales, late_rows=True)
+            cycle.load(rows_of(batch, CUSTOMER), rows_of(batch, SALES), late_rows=True)
             if cycle.store.exists(cycle.t_records):
                 cycle.match()
                 cycle.reject(decisions)
@@ -203,14 +209,14 @@ def cycle_stream(
         finally:
             batch.unpersist()
 
-    _run_until_drained(both.writeStream.foreachBatch(per_batch), f"{root}/_checkpoint")
+    run_until_drained(both.writeStream.foreachBatch(per_batch), f"{root}/_checkpoint")
     return cycle
 
 
 def mdm_streaming_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The MDM cycle run as a stream over staged customers and sales; one summary
     row per golden record once the stream is drained."""
-    root = _workspace(spark, "cycle-stream")
+    root = workspace(spark, "cycle-stream")
     cycle = cycle_stream(
         spark, folder, folder, read_table(spark, folder, "match_decisions"), TableStore(spark, f"{root}/tables"), root
     )

@@ -10,8 +10,9 @@ from goldmeld.operators.relink import key_to_master, orphan_facts, relink_facts
 from goldmeld.operators.survive import crosswalk
 from goldmeld.plans.cycle import MdmCycle
 from goldmeld.presets import CUSTOMER, SALES
-from goldmeld.sources.staging import read_staging, read_table, staging_schema
+from goldmeld.sources.staging import read_staging, read_table
 from goldmeld.sources.store import TableStore
+from tests.rows import customers, sales
 
 
 def _snapshot(store, cycle):
@@ -71,24 +72,12 @@ def test_late_record_joins_an_existing_singleton(spark, data_dir, tmp_path):
     assert holder[0].master_id == masters_before[holder[0].reference_id]
 
 
-def _customers(spark, rows):
-    """Staged customers made up for a test: id, names, e-mail, birth date, import day."""
-    fields = {f.name: f for f in staging_schema(CUSTOMER).fields}
-    data = [
-        {**dict.fromkeys(fields), "id": i, "customer_id": f"k{i}", "first_name": first, "last_name": last,
-         "email_address": email, "date_of_birth": born, "source_system": "CRM",
-         "created_date": dt.datetime(2024, 1, day), "updated_date": dt.datetime(2024, 1, day)}
-        for i, first, last, email, born, day in rows
-    ]
-    return spark.createDataFrame([tuple(r[c] for c in fields) for r in data], staging_schema(CUSTOMER))
-
-
 def test_rejected_pair_stays_apart_after_a_partial_merge(spark, tmp_path):
     people = [(1, "Ann", "Lee", "a@x.org", None, 2), (2, "Ann", "Lee", "a@x.org", "1/2/80", 2),
               (3, "Ann", "Poe", None, "1/2/80", 2)]
     store = TableStore(spark, str(tmp_path / "tables"))
     cycle = MdmCycle(spark, store)
-    cycle.load(_customers(spark, people))
+    cycle.load(customers(spark, people))
     cycle.match()
     veto = spark.createDataFrame([(1, 2, None)], "reference_id long, matched_id long, rule_number int")
     cycle.reject(veto)
@@ -103,8 +92,8 @@ def test_rejected_pair_stays_apart_after_a_partial_merge(spark, tmp_path):
 def test_late_and_replayed_rows_of_a_stream(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "tables"))
     cycle = MdmCycle(spark, store)
-    newer = _customers(spark, [(9, "Bo", "Ray", "b@x.org", None, 20)])
-    older = _customers(spark, [(i, "Cy", f"Fox{i}", None, None, 3) for i in (1, 2, 3)])
+    newer = customers(spark, [(9, "Bo", "Ray", "b@x.org", None, 20)])
+    older = customers(spark, [(i, "Cy", f"Fox{i}", None, None, 3) for i in (1, 2, 3)])
     for batch in (newer, older, older):
         cycle.load(batch, late_rows=True)
     assert sorted(r["id"] for r in store.read(cycle.t_records).collect()) == [1, 2, 3, 9]
@@ -180,13 +169,13 @@ def test_late_rejections_end_where_early_ones_do(spark, data_dir, tmp_path):
 
 def test_rows_are_quarantined_once(spark, tmp_path):
     """The newest row breaks a constraint, so it stays above the marks of loaded rows."""
-    rows = _customers(spark, [(1, "Ann", "Lee", None, None, 2), (2, "Bo" * 100, "Ray", None, None, 9)])
+    rows = customers(spark, [(1, "Ann", "Lee", None, None, 2), (2, "Bo" * 100, "Ray", None, None, 9)])
     store = TableStore(spark, str(tmp_path / "tables"))
     cycle = MdmCycle(spark, store)
     for _ in range(3):
         cycle.load(rows)
     assert [r["id"] for r in store.read("customer_quarantine").collect()] == [2]
-    corrected = _customers(spark, [(2, "Bo", "Ray", None, None, 10)])
+    corrected = customers(spark, [(2, "Bo", "Ray", None, None, 10)])
     cycle.load(corrected)
     assert sorted(r["id"] for r in store.read("customer").collect()) == [1, 2]
 
@@ -205,7 +194,7 @@ def _partly_merged(spark, path, people, decisions):
 def test_partial_merge_keeps_approved_matches_and_rejections(spark, tmp_path):
     # Made-up people: 1 and 2 share names and e-mail, 2 and 3 last name and birth date, and
     # the phone number that 3 brings into the golden record of 2 is that of 1.
-    people = _customers(spark, [(1, "Ann", "Lee", "a@x.org", None, 2), (2, "Ann", "Lee", "a@x.org", "1/2/80", 2), (3, None, "Lee", None, "1/2/80", 2)])
+    people = customers(spark, [(1, "Ann", "Lee", "a@x.org", None, 2), (2, "Ann", "Lee", "a@x.org", "1/2/80", 2), (3, None, "Lee", None, "1/2/80", 2)])
     people = people.withColumn("phone_number", F.when(F.col("id") != 2, F.lit("+14155550100")))
     assert _partly_merged(spark, tmp_path / "a", people, []) == [[1, 2, 3]]
     assert _partly_merged(spark, tmp_path / "b", people, [(1, 2, None)]) == [[1], [2, 3]]
@@ -218,7 +207,7 @@ def test_versions_of_golden_records_over_two_months(spark, tmp_path):
     second = [(3, "Ann", "Lee", "a@x.org", "1/2/80", 20), (4, "Cy", "Fox", None, None, 20)]
     for rows, month in ((first, dt.date(2024, 1, 1)), (second, dt.date(2024, 2, 1)), ([], dt.date(2024, 3, 1))):
         if rows:
-            cycle.load(_customers(spark, rows))
+            cycle.load(customers(spark, rows))
         cycle.match()
         cycle.merge()
         cycle.keep_versions(month)
@@ -240,17 +229,6 @@ def test_versions_of_golden_records_over_two_months(spark, tmp_path):
     ]
 
 
-def _sales(spark, rows):
-    """Staged sales made up for a test: id, customer key, import day."""
-    fields = {f.name: f for f in staging_schema(SALES).fields}
-    data = [
-        {**dict.fromkeys(fields), "id": i, "transaction_id": f"t{i}", "customer_id": key, "total_amount": f"{i}.50",
-         "created_date": dt.datetime(2024, 1, day), "updated_date": dt.datetime(2024, 1, day)}
-        for i, key, day in rows
-    ]
-    return spark.createDataFrame([tuple(r[c] for c in fields) for r in data], staging_schema(SALES))
-
-
 def test_relinking_reads_only_new_and_moved_sales_and_equals_full_relinking(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "tables"), parts=64)
     cycle = MdmCycle(spark, store)
@@ -269,8 +247,8 @@ def test_relinking_reads_only_new_and_moved_sales_and_equals_full_relinking(spar
         done = {r["id"] for r in cycle.loaded_facts().where("mdm_complete").collect()}
         assert done == {r["id"] for r in full.collect()}
 
-    cycle.load(_customers(spark, [(1, "Ann", "Lee", "a@x.org", None, 2), (2, "Bo", "Ray", "b@x.org", None, 2)]),
-               _sales(spark, [(1, "k1", 2), (2, "k2", 2), (3, "k3", 2), (4, None, 2), (5, "K1", 2)]))
+    cycle.load(customers(spark, [(1, "Ann", "Lee", "a@x.org", None, 2), (2, "Bo", "Ray", "b@x.org", None, 2)]),
+               sales(spark, [(1, "k1", 2), (2, "k2", 2), (3, "k3", 2), (4, None, 2), (5, "K1", 2)]))
     cycle.match()
     cycle.merge()
     check()
@@ -278,9 +256,9 @@ def test_relinking_reads_only_new_and_moved_sales_and_equals_full_relinking(spar
     before = set(store.segments(cycle.t_relinked))
     # Record 3 brings the customer of sale 3; record 4 has the key of record 1 but is
     # another person, so sale 1 moves to the newer golden customer.
-    later = _customers(spark, [(3, "Cy", "Fox", None, None, 9), (4, "Di", "Orr", None, None, 9)])
+    later = customers(spark, [(3, "Cy", "Fox", None, None, 9), (4, "Di", "Orr", None, None, 9)])
     later = later.withColumn("customer_id", F.when(F.col("id") == 4, F.lit("k1")).otherwise(F.col("customer_id")))
-    cycle.load(later, _sales(spark, [(6, "k2", 9)]))
+    cycle.load(later, sales(spark, [(6, "k2", 9)]))
     cycle.match()
     cycle.merge()
     check()
