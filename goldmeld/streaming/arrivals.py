@@ -109,7 +109,7 @@ def linked_sales(store: TableStore) -> DataFrame:
 
 
 def await_customers(
-    spark: SparkSession, customer_source: str, sales_source: str, root: str, files_per_batch: int = 1
+    spark: SparkSession, customer_source: str, sales_source: str, root: str, files_per_batch: int | None = 1
 ) -> TableStore:
     """Take all files that have landed since the last call with this ``root``; read the
     result with ``linked_sales`` and ``waiting_sales``."""

@@ -32,16 +32,20 @@ from goldmeld.spec import EntitySpec
 from goldmeld.sources.store import materialize
 
 
-def staged_stream(spark: SparkSession, source: str, entity: EntitySpec, files_per_batch: int = 1) -> DataFrame:
-    """Staged ``entity`` files under ``source`` as a stream (one or more files per batch).
+def staged_stream(spark: SparkSession, source: str, entity: EntitySpec, files_per_batch: int | None = 1) -> DataFrame:
+    """Staged ``entity`` files under ``source`` as a stream, with at most ``files_per_batch``
+    files in a batch; None takes all that have landed at once.
 
     ``source`` is a folder of Parquet files of the entity, or a landing folder
-    holding ``<staging_table>.parquet``.
+    holding ``<staging_table>*.parquet``, each a file or a folder of files.
     """
-    reader = spark.readStream.schema(staging_schema(entity)).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(staging_schema(entity))
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if source.rstrip("/").endswith(".parquet"):
         return reader.parquet(source)
-    return reader.option("pathGlobFilter", f"{entity.staging_table}*.parquet").parquet(source)
+    # A pattern in the path, unlike a filter on file names, also finds what lies in a folder.
+    return reader.parquet(f"{source.rstrip('/')}/{entity.staging_table}*.parquet")
 
 
 def run_until_drained(stream, checkpoint: str) -> None:
@@ -67,7 +71,7 @@ def workspace(spark: SparkSession, label: str) -> str:
 
 
 def relink_stream(
-    spark: SparkSession, sales_source: str, keys: DataFrame, root: str, files_per_batch: int = 1
+    spark: SparkSession, sales_source: str, keys: DataFrame, root: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Relink a stream of staged sales against fixed ``keys`` (customer key to master).
 
@@ -100,7 +104,7 @@ def streaming_sales_relink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_revenue_stream(
-    spark: SparkSession, sales_source: str, keys: DataFrame, root: str, files_per_batch: int = 1
+    spark: SparkSession, sales_source: str, keys: DataFrame, root: str, files_per_batch: int | None = 1
 ) -> DataFrame:
     """Running daily revenue per golden customer over a sales stream.
 
@@ -134,7 +138,7 @@ def streaming_daily_revenue_per_master(spark: SparkSession, folder: str) -> Data
 
 
 def import_quality_stream(
-    spark: SparkSession, customer_source: str, root: str, files_per_batch: int = 1, pivot_year: int = PIVOT_YEAR
+    spark: SparkSession, customer_source: str, root: str, files_per_batch: int | None = 1, pivot_year: int = PIVOT_YEAR
 ) -> DataFrame:
     """Invalid contact data per import day over a stream of staged customers."""
     rows = cleanse(staged_stream(spark, customer_source, CUSTOMER, files_per_batch), CUSTOMER)
@@ -161,7 +165,7 @@ def streaming_import_quality(spark: SparkSession, folder: str) -> DataFrame:
     return import_quality_stream(spark, folder, workspace(spark, "quality-stream"))
 
 
-def both_streams(spark: SparkSession, customer_source: str, sales_source: str, files_per_batch: int = 1) -> DataFrame:
+def both_streams(spark: SparkSession, customer_source: str, sales_source: str, files_per_batch: int | None = 1) -> DataFrame:
     """Staged customers and sales as one stream, each row tagged with its entity."""
     customers, sales = (
         staged_stream(spark, source, entity, files_per_batch).withColumn("_entity", F.lit(entity.name))
@@ -182,7 +186,7 @@ def cycle_stream(
     decisions: DataFrame,
     store: TableStore,
     root: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> MdmCycle:
     """Run one MDM cycle per micro-batch of staged customers and sales.
 
@@ -215,9 +219,11 @@ def cycle_stream(
 
 def mdm_streaming_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The MDM cycle run as a stream over staged customers and sales; one summary
-    row per golden record once the stream is drained."""
+    row per golden record once the stream is drained.
+
+    All files that have landed make one cycle: a writer cuts a large import into files,
+    which says nothing about what belongs together."""
     root = workspace(spark, "cycle-stream")
-    cycle = cycle_stream(
-        spark, folder, folder, read_table(spark, folder, "match_decisions"), TableStore(spark, f"{root}/tables"), root
-    )
+    decisions = read_table(spark, folder, "match_decisions")
+    cycle = cycle_stream(spark, folder, folder, decisions, TableStore(spark, f"{root}/tables"), root, None)
     return cycle.summary()

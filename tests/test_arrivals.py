@@ -47,6 +47,17 @@ def test_sales_wait_for_customers_over_restarts(spark, tmp_path):
     _check(await_customers(spark, str(landing), str(landing), root))
 
 
+def test_tables_that_are_folders_of_files(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, rows in (
+        ("stg_sales", sales(spark, SOLD)),
+        ("stg_customer", _people(spark, [(7, "k1", 9), (3, "k1", 4), (9, "k2", 3)])),
+    ):
+        rows.repartition(3, "id").write.parquet(str(landing / f"{name}.parquet"))
+    _check(await_customers(spark, str(landing), str(landing), str(tmp_path / "stream"), None))
+
+
 def test_all_in_one_batch_and_again(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "tables"))
     people = _people(spark, [(7, "k1", 9), (3, "k1", 4), (9, "k2", 3)])
