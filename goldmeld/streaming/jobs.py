@@ -162,7 +162,7 @@ def import_quality_stream(
 
 def streaming_import_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid contact data per import day as staged customers stream in."""
-    return import_quality_stream(spark, folder, workspace(spark, "quality-stream"))
+    return import_quality_stream(spark, folder, workspace(spark, "quality-stream"), None)
 
 
 def both_streams(spark: SparkSession, customer_source: str, sales_source: str, files_per_batch: int | None = 1) -> DataFrame:
