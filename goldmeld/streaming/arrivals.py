@@ -126,4 +126,4 @@ def await_customers(
 def streaming_sales_await_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed sales linked to the first record of their customer, however much later
     that is imported; sales whose customer never comes stay on the waiting list."""
-    return linked_sales(await_customers(spark, folder, folder, workspace(spark, "await-customers")))
+    return linked_sales(await_customers(spark, folder, folder, workspace(spark, "await-customers"), None))
