@@ -134,7 +134,7 @@ def daily_revenue_stream(
 
 def streaming_daily_revenue_per_master(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue per golden customer maintained from the sales stream."""
-    return daily_revenue_stream(spark, folder, _fixed_keys(spark, folder), workspace(spark, "revenue-stream"))
+    return daily_revenue_stream(spark, folder, _fixed_keys(spark, folder), workspace(spark, "revenue-stream"), None)
 
 
 def import_quality_stream(
