@@ -100,7 +100,7 @@ def _fixed_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_sales_relink(spark: SparkSession, folder: str) -> DataFrame:
     """Staged sales relinked as a stream against the current golden records."""
-    return relink_stream(spark, folder, _fixed_keys(spark, folder), workspace(spark, "relink-stream"))
+    return relink_stream(spark, folder, _fixed_keys(spark, folder), workspace(spark, "relink-stream"), None)
 
 
 def daily_revenue_stream(
