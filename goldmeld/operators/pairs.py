@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from goldmeld.sources.store import materialize
+
 # Records of one key group that one side of one join task handles.
 DEFAULT_BUCKET_ROWS = 2000
 
@@ -28,6 +30,18 @@ def group_sizes(rows: DataFrame, group_cols: list[str]) -> DataFrame:
     return rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n_records"))
 
 
+def _shared_rows(keyed: DataFrame, group_cols: list[str]) -> DataFrame:
+    """The distinct rows whose key another row may have too.
+
+    Most keys occur once.  A count of short key hashes tells which, so that only the other
+    rows go through the shuffles that follow; equal hashes of different keys merely keep
+    rows that pair with nothing.
+    """
+    hashed = keyed.withColumn("_hash", F.xxhash64(*group_cols))
+    shared = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select("_hash")
+    return hashed.join(shared, "_hash", "left_semi").drop("_hash").distinct().transform(materialize)
+
+
 def self_pairs(
     rows: DataFrame,
     group_cols: list[str],
@@ -39,7 +53,7 @@ def self_pairs(
     ``rows`` must not hold NULL keys that are meant never to match; NULLs inside
     array keys compare equal in Spark.  Returns ``group_cols`` plus ``id_1, id_2``.
     """
-    keyed = rows.select(*group_cols, F.col(id_col).alias("_id")).distinct()
+    keyed = _shared_rows(rows.select(*group_cols, F.col(id_col).alias("_id")), group_cols)
     sizes = group_sizes(keyed, group_cols).where(F.col("n_records") >= 2)
     salt = F.ceil(F.col("n_records") / F.lit(bucket_rows)).cast("int")
     bucket = F.pmod(F.xxhash64("_id"), salt.cast("long")).cast("int")
