@@ -278,7 +278,7 @@ class MdmCycle:
             if new is not None:
                 first.append(relink_facts(new, keys, key, (key,)))
             if first:
-                store.append(self.t_relinked, reduce(DataFrame.unionByName, first), key)
+                store.append(self.t_relinked, reduce(DataFrame.unionByName, first), key, gather=False)
                 changes.append(store.last_segment(self.t_relinked).withColumn("old_master_id", F.lit(None).cast("long")))
                 columns = ["id", "old_master_id", F.col("customer_master_id").alias("new_master_id"), "total_amount"]
                 store.append(self.t_changes, reduce(DataFrame.unionByName, changes).select(*columns))

@@ -1,8 +1,20 @@
-"""What is left out of shuffles: keys that occur once."""
+"""What is left out of shuffles: keys that occur once, and rows already in their parts."""
 
 from goldmeld.operators.pairs import _shared_rows
+from goldmeld.sources.store import TableStore
 
 
 def test_keys_that_occur_once_are_dropped_before_pairing(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 2), ("a", 2), ("b", 3), ("c", 4), ("c", 5)], "key string, _id long")
     assert sorted(tuple(r) for r in _shared_rows(rows, ["key"]).collect()) == [("a", 1), ("a", 2), ("c", 4), ("c", 5)]
+
+
+def test_rows_are_laid_out_in_parts_without_gathering(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"), parts=4)
+    rows = spark.range(100).selectExpr("id", "cast(id % 10 as string) AS key").repartition(3)
+    store.append("t", rows, "key", gather=False)
+    assert sorted(r["id"] for r in store.read("t").collect()) == list(range(100))
+    for part in range(4):
+        kept = store.read("t", [part])
+        wanted = {r["id"] for r in rows.where(store.part_of("key") == part).collect()}
+        assert {r["id"] for r in kept.collect()} == wanted if kept else not wanted
