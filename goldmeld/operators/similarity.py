@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from goldmeld.functions.trigrams import trigram_set
 
@@ -42,43 +41,48 @@ def token_sets(values: DataFrame, col: str = "v") -> DataFrame:
 
 
 def _prefix_tokens(sets: DataFrame, num: int, den: int) -> DataFrame:
-    tokens = sets.select("c", "v", "n", F.explode("t").alias("tok"))
+    """Each value once per trigram of its prefix (``tok``), with all its trigrams."""
+    tokens = sets.select("c", "v", F.explode("t").alias("tok"))
     freq = tokens.groupBy("c", "tok").agg(F.count(F.lit(1)).alias("f"))
     prefix_len = F.col("n") - F.floor((F.col("n") * num + (den - 1)) / den) + 1
-    rank = F.row_number().over(Window.partitionBy("c", "v").orderBy("f", "tok"))
     return (
         tokens.join(freq, ["c", "tok"])
-        .withColumn("_r", rank)
-        .where(F.col("_r") <= prefix_len)
-        .select("c", "v", "n", "tok")
+        .groupBy("c", "v")
+        .agg(F.array_sort(F.collect_list(F.struct("f", "tok")))["tok"].alias("t"))
+        .select("c", "v", "t", F.size("t").alias("n"))
+        .select("c", "v", "t", "n", F.explode(F.slice("t", F.lit(1), prefix_len.cast("int"))).alias("tok"))
     )
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
-    s1 = sets.select("c", F.col("v").alias("v1"), F.col("t").alias("t1"), F.col("n").alias("n1"))
-    s2 = sets.select("c", F.col("v").alias("v2"), F.col("t").alias("t2"), F.col("n").alias("n2"))
-    shared = F.size(F.array_intersect("t1", "t2"))
+def _verified(
+    keyed: DataFrame, by: list[str], num: int, den: int, sources: DataFrame | None = None
+) -> DataFrame:
+    """Similar pairs among the values that share a key ``by``.
+
+    Candidates are compared where they meet, so only the similar ones are shuffled; there
+    can be very many candidates.  For the same reason the keys are dealt over all shuffle
+    partitions, however few bytes they have.  Pairs have ``v1 < v2``; with ``sources``
+    (``c``, ``v``), ``v1`` is one of these and ``v2`` any other value.
+    """
+    parts = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = keyed if sources is None else keyed.join(sources, ["c", "v"], "left_semi")
+    a, b = (
+        rows.select("c", *by, *[F.col(x).alias(f"{x}{i}") for x in ("v", "t", "n")]).repartition(parts, "c", *by)
+        for i, rows in ((1, starts), (2, keyed))
+    )
     return (
-        candidates.join(s1, ["c", "v1"])
-        .join(s2, ["c", "v2"])
-        .select("c", "v1", "v2", shared.alias("shared"), "n1", "n2")
+        a.join(b, ["c", *by])
+        .where(F.col("v1") < F.col("v2") if sources is None else F.col("v1") != F.col("v2"))
+        .where(F.least("n1", "n2") * den >= F.greatest("n1", "n2") * num)
+        .select("c", "v1", "v2", F.size(F.array_intersect("t1", "t2")).alias("shared"), "n1", "n2")
         .select("c", "v1", "v2", "shared", (F.col("n1") + F.col("n2") - F.col("shared")).alias("union"))
         .where(F.col("shared") * den >= F.col("union") * num)
+        .distinct()
     )
 
 
-def _similar_sets(sets: DataFrame, num: int, den: int) -> DataFrame:
-    prefix = _prefix_tokens(sets, num, den)
-    a = prefix.select("c", F.col("v").alias("v1"), F.col("n").alias("n1"), "tok")
-    b = prefix.select("c", F.col("v").alias("v2"), F.col("n").alias("n2"), "tok")
-    candidates = (
-        a.join(b, ["c", "tok"])
-        .where(F.col("v1") < F.col("v2"))
-        .where(F.least("n1", "n2") * den >= F.greatest("n1", "n2") * num)
-        .select("c", "v1", "v2")
-        .distinct()
-    )
-    return _verified(candidates, sets, num, den)
+def _similar_sets(sets: DataFrame, num: int, den: int, sources: DataFrame | None = None) -> DataFrame:
+    return _verified(_prefix_tokens(sets, num, den), ["tok"], num, den, sources)
 
 
 def similar_values(values: DataFrame, col: str = "v", num: int = 4, den: int = 5) -> DataFrame:
@@ -87,7 +91,9 @@ def similar_values(values: DataFrame, col: str = "v", num: int = 4, den: int = 5
     return _similar_sets(token_sets(values, col), num, den)
 
 
-def _minhash_sets(sets: DataFrame, num: int, den: int, bands: int, rows: int) -> DataFrame:
+def _minhash_sets(
+    sets: DataFrame, num: int, den: int, bands: int, rows: int, sources: DataFrame | None = None
+) -> DataFrame:
     k = bands * rows
     signature = F.transform(
         F.sequence(F.lit(0), F.lit(k - 1)),
@@ -97,17 +103,8 @@ def _minhash_sets(sets: DataFrame, num: int, den: int, bands: int, rows: int) ->
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("bucket")),
     )
-    keyed = sets.select("c", "v", "n", signature.alias("sig")).select("c", "v", "n", F.inline(band_keys))
-    a = keyed.select("c", F.col("v").alias("v1"), F.col("n").alias("n1"), "band", "bucket")
-    b = keyed.select("c", F.col("v").alias("v2"), F.col("n").alias("n2"), "band", "bucket")
-    candidates = (
-        a.join(b, ["c", "band", "bucket"])
-        .where(F.col("v1") < F.col("v2"))
-        .where(F.least("n1", "n2") * den >= F.greatest("n1", "n2") * num)
-        .select("c", "v1", "v2")
-        .distinct()
-    )
-    return _verified(candidates, sets, num, den)
+    keyed = sets.select("c", "v", "t", "n", signature.alias("sig")).select("c", "v", "t", "n", F.inline(band_keys))
+    return _verified(keyed, ["band", "bucket"], num, den, sources)
 
 
 def minhash_similar_values(
@@ -125,25 +122,39 @@ def minhash_similar_values(
 
 
 def similar_value_links(
-    values: DataFrame, col: str = "v", num: int = 4, den: int = 5, method: str = "exact"
+    values: DataFrame,
+    col: str = "v",
+    num: int = 4,
+    den: int = 5,
+    method: str = "exact",
+    sources: DataFrame | None = None,
 ) -> DataFrame:
     """Ordered links ``x -> y`` between similar values of one group ``c``, in both
     directions, plus ``x -> x`` for every value with trigrams (similarity 1).
     Columns: ``c``, ``x``, ``y``, ``shared``, ``union``.  ``method`` is ``exact``
-    (prefix filtering) or ``minhash`` (approximate recall, exact precision)."""
+    (prefix filtering) or ``minhash`` (approximate recall, exact precision).
+
+    ``sources``, some of the values in the same form, keeps the links that start at one of
+    them; the other values aren't compared with each other then.
+    """
     sets = token_sets(values, col)
+    starts = None if sources is None else _grouped(sources, col).distinct()
     if method == "exact":
-        pairs = _similar_sets(sets, num, den)
+        pairs = _similar_sets(sets, num, den, starts)
     elif method == "minhash":
-        pairs = _minhash_sets(sets, num, den, 20, 4)
+        pairs = _minhash_sets(sets, num, den, 20, 4, starts)
     else:
         raise ValueError(f"unknown similarity method {method!r}")
-    forward = pairs.select("c", F.col("v1").alias("x"), F.col("v2").alias("y"), "shared", "union")
-    backward = pairs.select("c", F.col("v2").alias("x"), F.col("v1").alias("y"), "shared", "union")
+    links = pairs.select("c", F.col("v1").alias("x"), F.col("v2").alias("y"), "shared", "union")
+    if sources is None:
+        backward = pairs.select("c", F.col("v2").alias("x"), F.col("v1").alias("y"), "shared", "union")
+        links = links.unionByName(backward)
+    else:
+        sets = token_sets(sources, col)
     itself = sets.select(
         "c", F.col("v").alias("x"), F.col("v").alias("y"), F.col("n").alias("shared"), F.col("n").alias("union")
     )
-    return forward.unionByName(backward).unionByName(itself)
+    return links.unionByName(itself)
 
 
 def similarity(shared: str = "shared", union: str = "union"):

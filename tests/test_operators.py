@@ -14,7 +14,7 @@ from goldmeld.operators.match import delta_matches, equality_pairs, similarity_p
 from goldmeld.operators.pairs import self_pairs
 from goldmeld.operators.relink import key_to_master, orphan_facts, relink_facts, upsert
 from goldmeld.operators.review import apply_rejections, decision_outcomes
-from goldmeld.operators.similarity import minhash_similar_values, similar_values
+from goldmeld.operators.similarity import minhash_similar_values, similar_value_links, similar_values
 from goldmeld.operators.survive import crosswalk, merge_matches
 from goldmeld.plans.products import with_supplier_keys
 from goldmeld.presets import CUSTOMER_MATCH, CUSTOMER_RULES
@@ -87,6 +87,17 @@ def test_fuzzy_rule_equals_brute_force(spark):
     assert approx <= exact
 
 
+def test_links_from_some_values_are_those_of_all_values(spark):
+    names = ["Christopher", "CHRISTOPHER", "Anna Bella Johannson", "Anna Bella Johannsons", "Bella Anna Johannson", "--", "Lee"]
+    values = spark.createDataFrame([(c, n) for c in "ab" for n in names], "c string, v string")
+    few = spark.createDataFrame([("a", "Christopher"), ("b", "Anna Bella Johannson"), ("b", "--")], "c string, v string")
+    wanted = {tuple(r) for r in similar_value_links(values).collect() if (r.c, r.x) in {tuple(f) for f in few.collect()}}
+    got = [tuple(r) for r in similar_value_links(values, sources=few).collect()]
+    assert set(got) == wanted and len(got) == len(wanted) and len(wanted) > 3
+    approx = similar_value_links(values, method="minhash", sources=few).collect()
+    assert {tuple(r) for r in approx} <= wanted
+
+
 def test_delta_matches_equal_brute_force_with_small_buckets(spark):
     rng = random.Random(11)
     firsts, lasts = ["Christopher", "Christopher", "CHRISTOPHER", "Ann", None], ["Smith", "Smith", "SMITH", "Lee"]

@@ -1,5 +1,7 @@
 """What is left out of shuffles: keys that occur once, and rows already in their parts."""
 
+import pytest
+
 from goldmeld.operators.pairs import _shared_rows
 from goldmeld.sources.store import TableStore
 
@@ -18,3 +20,14 @@ def test_rows_are_laid_out_in_parts_without_gathering(spark, tmp_path):
         kept = store.read("t", [part])
         wanted = {r["id"] for r in rows.where(store.part_of("key") == part).collect()}
         assert {r["id"] for r in kept.collect()} == wanted if kept else not wanted
+
+
+def test_a_block_of_writes_inside_another_takes_effect_with_it(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    store = TableStore(spark, root)
+    with pytest.raises(ValueError), store.together():
+        with store.together():
+            store.write("t", spark.range(3))
+        assert store.read("t").count() == 3
+        raise ValueError("the outer block fails")
+    assert store.read("t") is None and TableStore(spark, root).read("t") is None
