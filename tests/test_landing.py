@@ -7,6 +7,7 @@ import pytest
 from goldmeld.plans.loads import land_files, loaded_values
 from goldmeld.presets import SUPPLIER
 from goldmeld.sources.landing import LandedFile
+from goldmeld.sources.records import file_lines
 from goldmeld.sources.store import TableStore
 
 HEADER = ",".join(SUPPLIER.columns)
@@ -49,3 +50,26 @@ def test_late_replayed_and_broken_files(spark, landing, tmp_path):
         5: (["s3", "Good Row"], 7), 6: (["s4", "Long Row"], 7),
     }
     assert [r["id"] for r in store.read("supplier_quarantine").collect()] == [3]
+
+
+@pytest.fixture
+def small_blocks(spark):
+    """Files are read in blocks of 4 kB, so that values and records lie across them."""
+    sizes = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "4096"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    for name, size in sizes.items():
+        spark.conf.set(name, size)
+    yield
+    for name, size in before.items():
+        spark.conf.set(name, size)
+
+
+def test_one_file_is_read_by_several_tasks(spark, landing, tmp_path, small_blocks):
+    towns = ["Lima", "Cusco\nPeru", "\n\r\n, \n" * 9 + "Ica", 'The ""Old"" Town,\n"",""']
+    rows = [f's{i},5" Pipes,Ann,,,"{towns[i % 4]}",Peru' for i in range(400)]
+    file = landing("march.csv", HEADER, "", *rows, "")
+    assert file_lines(spark, file.path).rdd.getNumPartitions() > 4
+    store = TableStore(spark, str(tmp_path / "tables"))
+    assert [tuple(r)[3:] for r in land_files(store, SUPPLIER, [file]).collect()] == [("taken", None, 400, 1)]
+    loaded = {r["id"]: r["values"] for r in loaded_values(store, [SUPPLIER]).collect()}
+    assert [loaded[i][:2] for i in range(1, 401)] == [[f"s{i}", '5" Pipes'] for i in range(400)]
