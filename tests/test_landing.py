@@ -7,7 +7,8 @@ import pytest
 from goldmeld.plans.loads import land_files, loaded_values
 from goldmeld.presets import SUPPLIER
 from goldmeld.sources.landing import LandedFile
-from goldmeld.sources.records import file_lines
+from goldmeld.sources.records import csv_records, file_lines
+from goldmeld.sources.staging import read_staging_csv
 from goldmeld.sources.store import TableStore
 
 HEADER = ",".join(SUPPLIER.columns)
@@ -73,3 +74,20 @@ def test_one_file_is_read_by_several_tasks(spark, landing, tmp_path, small_block
     assert [tuple(r)[3:] for r in land_files(store, SUPPLIER, [file]).collect()] == [("taken", None, 400, 1)]
     loaded = {r["id"]: r["values"] for r in loaded_values(store, [SUPPLIER]).collect()}
     assert [loaded[i][:2] for i in range(1, 401)] == [[f"s{i}", '5" Pipes'] for i in range(400)]
+
+
+def test_value_longer_than_a_block(spark, landing, small_blocks):
+    towns = ["Lima", '""\r\n,\n' * 2000, "Ica\n"]
+    file = landing("may.csv", HEADER, *[f's{i},A,,,,"{town}",Peru' for i, town in enumerate(towns)])
+    assert [r["position"] for r in csv_records(file_lines(spark, file.path)).where("leads").collect()] == [0]
+    read = {r["supplier_id"]: r["address"] for r in read_staging_csv(spark, file.path, SUPPLIER).collect()}
+    assert read == {f"s{i}": town.replace('""', '"') for i, town in enumerate(towns)}
+
+
+@pytest.mark.parametrize("heads", [1, 3])
+def test_file_in_pieces(spark, tmp_path, heads):
+    for i in range(3):
+        lines = [HEADER] * (i < heads) + [f's{i},"A\nB",,,,,', f"t{i},C,,,,,", ""]
+        (tmp_path / f"part-{i}.csv").write_bytes("\r\n".join(lines).encode())
+    read = read_staging_csv(spark, str(tmp_path), SUPPLIER).select("supplier_id").collect()
+    assert sorted(r[0] for r in read) == ["s0", "s1", "s2", "t0", "t1", "t2"]
