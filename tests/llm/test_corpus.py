@@ -130,6 +130,15 @@ def test_encoder_equals_the_library(texts, monkeypatch, cached_words, run_chars)
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_encoder_learns_words_apart_from_the_signs_around_them():
+    words, signs = ["blue", "été", "stone"], [",", ".", "!!", ")", ".\n"]
+    text = "".join(f" ({word}{sign}x" for word in words for sign in signs)
+    encoder = tokens.TextEncoder(tokenizer_path("byte_bpe_50k.json"))
+    (ids,) = encoder.encode_all(pa.array([text]))
+    assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert set(encoder.known) == {" (", "\n", "x", *words, *signs[:4]}
+
+
 def test_packing_is_gapless_and_near_its_bound(docs, texts):
     rows = packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), capacity=256).collect()
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
