@@ -15,6 +15,8 @@ from tokenizers import Tokenizer
 from goldmeld.llm import exact_dedup, html_text, line_dedup, near_dedup, packing, pieces, quality, substring_dedup
 from goldmeld.llm import token_counts, token_store
 from goldmeld.llm import tokens
+from goldmeld.llm import texts as texts_module
+from goldmeld.llm.texts import small
 from goldmeld.llm.tokens import tokenizer_path
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu", "ra") for b in ("den", "fil", "gor", "hes", "jum", "kit", "las")]
@@ -139,6 +141,13 @@ def test_encoder_learns_words_apart_from_the_signs_around_them():
     assert set(encoder.known) == {" (", "\n", "x", *words, *signs[:4]}
 
 
+def test_unused_memory_is_given_back_after_the_last_batch(monkeypatch):
+    calls = []
+    monkeypatch.setattr(texts_module, "release_memory", lambda: calls.append(1))
+    batches = small([pa.RecordBatch.from_pydict({"n": [1, 2, 3]})], rows=2)
+    assert [(b.num_rows, len(calls)) for b in batches] == [(2, 0), (1, 0)] and calls == [1]
+
+
 def test_packing_is_gapless_and_near_its_bound(docs, texts):
     rows = packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), capacity=256).collect()
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
