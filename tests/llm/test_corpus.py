@@ -300,3 +300,16 @@ def test_empty_tables(spark, docs):
         html_text.main_texts(none.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url"), F.col("text").alias("html"))),
     ):
         assert result.count() == 0
+
+
+def test_corpus_words_are_written_before_the_lattice_reads_them_twice(docs, monkeypatch):
+    files = []
+
+    def lattice(words, *_):
+        files.extend(words.inputFiles())
+        raise InterruptedError
+
+    monkeypatch.setattr(pieces, "encoded_words", lattice)
+    with pytest.raises(InterruptedError):
+        pieces.encode_pieces(docs, tokenizer_path("piece_bpe_32k.model"))
+    assert files
